@@ -31,3 +31,9 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
 def committed(spark: SparkSession, path: str) -> bool:
     """A Spark write to ``path`` finished: its ``_SUCCESS`` marker exists."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` fully qualified by its file system (scheme and authority)."""
+    fs, p = _fs_path(spark, path)
+    return str(fs.makeQualified(p).toString())
