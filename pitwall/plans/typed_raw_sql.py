@@ -42,3 +42,7 @@ FACT_FROM_RAW_SQL = (
     + "\n" + fact_sql({t: f"clean_{t}" for t in ("results", "races", "drivers", "constructors",
                                                    "circuits", "qualifying")})
 )
+
+# Rows written per table by a full ingest: every raw row is kept.
+INGESTED_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"table\", count(*) AS \"rows\" FROM raw_{name}" for name in RACING_SPECS)
