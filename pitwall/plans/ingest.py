@@ -14,6 +14,7 @@ number of rows written.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ def plan_raw_zone(spark: SparkSession, raw_dir: str, specs=None):
 
 
 def ingest_raw_zone(spark: SparkSession, raw_dir: str, processed_dir: str, store,
-                    schema: str, specs=None) -> DataFrame:
+                    schema: str, specs=None, parallel: int = 8) -> DataFrame:
     """Full refresh of every dataset with a spec; returns (table, rows) per table.
 
     Datasets without a spec are reported as a warning and not ingested.
@@ -69,9 +70,15 @@ def ingest_raw_zone(spark: SparkSession, raw_dir: str, processed_dir: str, store
     to_load, unknown = plan_raw_zone(spark, raw_dir, specs)
     if unknown:
         log.warning("raw datasets without a spec, not ingested: %s", ", ".join(unknown))
-    counts = []
-    for dataset, entry in to_load:
+
+    def one(item):
+        dataset, entry = item
         written = ingest_dataset(spark, f"{raw_dir.rstrip('/')}/{entry}", entry, processed_dir,
                                  store, schema, specs)
-        counts.append((dataset, written.count()))
+        return dataset, written.count()
+
+    # Datasets are independent; submitting their jobs together lets the
+    # scheduler fill the cluster with small tables while large ones run.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(to_load)))) as pool:
+        counts = list(pool.map(one, to_load))
     return spark.createDataFrame(counts, "table string, rows long")

@@ -15,6 +15,8 @@ text inside itself, returning the result as a distributed DataFrame.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,6 +27,8 @@ def _ident(name: str) -> str:
 class CatalogStore:
     """Tables in the Spark SQL catalog, stored as Parquet under ``root``."""
 
+    _catalog_lock = threading.Lock()
+
     def __init__(self, spark: SparkSession, root: str, default_schema: str = "default"):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -39,9 +43,10 @@ class CatalogStore:
     def replace(self, df: DataFrame, schema: str | None, table: str) -> None:
         """Replace ``schema.table`` with the rows of ``df`` (drop, create, insert)."""
         schema = schema or self.default_schema
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(schema)} "
-                       f"LOCATION '{self.root}/{schema}.db'")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._name(schema, table)}")
+        with self._catalog_lock:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(schema)} "
+                           f"LOCATION '{self.root}/{schema}.db'")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._name(schema, table)}")
         (df.write.mode("overwrite").format("parquet")
          .option("path", self.location(schema, table))
          .saveAsTable(self._name(schema, table)))
