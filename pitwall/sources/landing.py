@@ -28,6 +28,7 @@ from pitwall.specs import RACING_SPECS
 
 AUDIT_SCHEMA = "source_key string, target_key string, bytes long"
 COPY_CHUNK = 8 << 20
+MAX_COPY_TASKS = 20_000
 
 
 def _local(path: str) -> str:
@@ -48,7 +49,9 @@ def land_objects(listing: DataFrame, source_root: str, lake_root: str,
     src_root, dst_root = _local(source_root).rstrip("/"), _local(lake_root).rstrip("/")
     keys = listing.select(F.col(key_col).alias("source_key"),
                           target_key(F.col(key_col), prefix).alias("target_key"))
-    tasks = max(1, spark.sparkContext.defaultParallelism)
+    # One task per object (up to a cap), so large objects never queue
+    # behind each other in one task and a lost task redoes little.
+    tasks = max(1, min(keys.count(), MAX_COPY_TASKS))
 
     def copy_objects(batches):
         import pandas as pd

@@ -46,6 +46,10 @@ def read_raw_text(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
                   .option("encoding", "UTF-8"))
         return reader.options(**spec.options).csv(path)
     reader = reader.option("multiLine", spec.multiline)
+    if spec.multiline:
+        # Naming the charset skips the reader's encoding detection, which
+        # makes parsing whole-file documents several times slower.
+        reader = reader.option("encoding", "UTF-8")
     return reader.options(**spec.options).json(path)
 
 
