@@ -69,3 +69,29 @@ def test_multiline_json_arrays(spark, workdir):
     assert rows[0] == (1, 1, 1, 29, "15:04:20", "52.951", 52951)
     assert rows[1] == (1, 2, 1, None, "15:05:20", "1:02.100", None)
     assert rows[2] == (2, 1, 2, None, None, None, None)
+
+
+def test_csv_rows_too_long_are_truncated_and_quoted_empty_is_null(spark, workdir):
+    p = os.path.join(workdir, "laps.csv")
+    with open(p, "w") as f:
+        f.write('1,2,3,4,"1:30.000",90000,extra,fields\n1,2,4,"",\\N,\n')
+    rows = sorted(read_dataset(spark, p, LAP_TIMES).collect(), key=lambda r: r.lap)
+    assert rows == [(1, 2, 3, 4, "1:30.000", 90000), (1, 2, 4, None, "\\N", None)]
+
+
+def test_truncated_multiline_file_gives_one_null_row(spark, workdir):
+    d = os.path.join(workdir, "pit_stops")
+    os.makedirs(d)
+    with open(os.path.join(d, "a.json"), "w") as f:
+        f.write('[{"raceId": 1, "driverId": 1, "stop": "1"}, {"raceId": 1, "driv')
+    rows = read_dataset(spark, d, PIT_STOPS).collect()
+    assert rows == [tuple([None] * len(PIT_STOPS.fields))]
+
+
+def test_json_lines_read_as_one_document_keeps_the_first_record(spark, workdir):
+    d = os.path.join(workdir, "pit_stops_lines")
+    os.makedirs(d)
+    with open(os.path.join(d, "a.json"), "w") as f:
+        f.write('{"raceId": 1, "driverId": 1, "stop": "1"}\n{"raceId": 2, "driverId": 1, "stop": "1"}\n')
+    rows = read_dataset(spark, d, PIT_STOPS).collect()
+    assert [r.race_id for r in rows] == [1]
