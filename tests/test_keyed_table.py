@@ -105,3 +105,13 @@ def test_stream_restart_resumes_from_checkpoint(spark, workdir):
     assert _norm(read_lap_table(spark, table).collect()) == expected_table()
     rejects = {(r.seq, r.reason) for r in read_rejects(spark, rej).collect()}
     assert rejects == {(7, "not_base64"), (9, "missing_key")}
+
+
+def test_merge_latest_equals_grouping_the_union(spark):
+    from pitwall.operators.latest import latest_per_key, merge_latest
+    base = spark.createDataFrame([("a", 5, "x"), ("b", 7, "y"), ("c", 1, "z")], "k string, seq long, v string")
+    delta = spark.createDataFrame([("a", 6, "x2"), ("b", 3, "old"), ("c", 1, "z"), ("d", 2, "new"),
+                                   ("d", 4, "newer"), ("a", 6, "x2")], "k string, seq long, v string")
+    merged = sorted(merge_latest(base, delta, ["k"]).collect())
+    assert merged == sorted(latest_per_key(base.unionByName(delta), ["k"]).collect())
+    assert merged == [("a", 6, "x2"), ("b", 7, "y"), ("c", 1, "z"), ("d", 4, "newer")]
