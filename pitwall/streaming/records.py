@@ -14,12 +14,12 @@ partition key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.operators.ordinal import with_stored_ordinal
-from pitwall.sources.raw_files import read_raw_text
+from pitwall.operators.ordinal import ordinal_from_splits, tag_splits, with_stored_ordinal
+from pitwall.sources.raw_files import read_raw_text, text_schema
 from pitwall.specs import LAP_TIMES, TableSpec
 
 RECORD_SCHEMA = T.StructType([
@@ -31,6 +31,8 @@ RECORD_SCHEMA = T.StructType([
 
 LAP_FIELDS = ("race_id", "driver_id", "lap", "position", "time", "milliseconds")
 DEFAULT_PARTITION_KEY = "lap"
+# Streaming publishes number records batch_id * BATCH_SEQ_SPAN + position in batch.
+BATCH_SEQ_SPAN = 1 << 40
 
 
 def lap_payload(rows: DataFrame, spec: TableSpec = LAP_TIMES) -> DataFrame:
@@ -45,12 +47,22 @@ def read_lap_rows(spark: SparkSession, path: str, spec: TableSpec = LAP_TIMES) -
     return with_stored_ordinal(read_raw_text(spark, path, spec))
 
 
+def entity_key(spec: TableSpec = LAP_TIMES) -> Column:
+    """Partition key per race and driver, ``<race>-<driver>``, from the lap row's text."""
+    race, driver = spec.fields[0].source, spec.fields[1].source
+    return F.concat_ws("-", F.coalesce(F.col(race), F.lit("")), F.coalesce(F.col(driver), F.lit("")))
+
+
 def to_records(payloads: DataFrame, seq_col: str = "ordinal",
-               partition_key: str = DEFAULT_PARTITION_KEY) -> DataFrame:
-    """Wrap ``payload`` text as stream records (base64 data, constant key)."""
+               partition_key: str | Column = DEFAULT_PARTITION_KEY) -> DataFrame:
+    """Wrap ``payload`` text as stream records (base64 data).
+
+    ``partition_key`` is a constant text or a column such as :func:`entity_key`.
+    """
+    key = partition_key if isinstance(partition_key, Column) else F.lit(partition_key)
     return payloads.select(
         F.col(seq_col).cast("long").alias("seq"),
-        F.lit(partition_key).alias("partitionKey"),
+        key.alias("partitionKey"),
         # Spark's base64() breaks long output into MIME lines; records carry one line.
         F.regexp_replace(F.base64(F.encode(F.col("payload"), "UTF-8")), r"[\r\n]", "").alias("data"),
         F.current_timestamp().alias("arrivedAt"),
@@ -76,7 +88,7 @@ def read_published(spark: SparkSession, stream_dir: str) -> DataFrame:
 
 def publish_lap_records(spark: SparkSession, lap_path: str, stream_dir: str,
                         first_n: int | None = None,
-                        partition_key: str = DEFAULT_PARTITION_KEY) -> DataFrame:
+                        partition_key: str | Column = DEFAULT_PARTITION_KEY) -> DataFrame:
     """Publish lap rows of the CSV files at ``lap_path`` as records, in stored order.
 
     ``first_n`` keeps only the records with ordinal below it (all when the
@@ -88,3 +100,33 @@ def publish_lap_records(spark: SparkSession, lap_path: str, stream_dir: str,
         rows = rows.where(F.col("ordinal") < F.lit(first_n))
     publish(to_records(lap_payload(rows), "ordinal", partition_key), stream_dir)
     return read_published(spark, stream_dir)
+
+
+def publish_lap_files_stream(spark: SparkSession, lap_dir: str, stream_dir: str,
+                             checkpoint_dir: str, partition_key: str | Column = DEFAULT_PARTITION_KEY,
+                             files_per_batch: int | None = None, timeout_s: float = 3600.0) -> dict:
+    """Publish lap files as they arrive in ``lap_dir``, with Structured Streaming.
+
+    Every headerless CSV file that lands in the folder is read once (progress
+    is kept in the checkpoint) and its rows are appended to the stream folder
+    as records.  Within a micro-batch records follow stored order; ``seq``
+    is ``batch_id * BATCH_SEQ_SPAN`` plus the row's position in the batch,
+    so it increases in publish order across batches and a redone batch
+    gets the same numbers.  Runs until the files present are published.
+    """
+    rows = tag_splits(spark.readStream.schema(text_schema(LAP_TIMES)).option("header", False)
+                      .option("quote", '"').option("escape", '"')
+                      .option("maxFilesPerTrigger", files_per_batch or 1000).csv(lap_dir))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        ordered = ordinal_from_splits(batch, "_position")
+        seq = F.lit(batch_id).cast("long") * F.lit(BATCH_SEQ_SPAN) + F.col("_position")
+        publish(to_records(lap_payload(ordered.withColumn("_seq", seq)), "_seq", partition_key),
+                stream_dir)
+
+    query = (rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
+             .trigger(availableNow=True).start())
+    query.awaitTermination(timeout_s)
+    if query.exception() is not None:
+        raise query.exception()
+    return {"query_id": query.id}

@@ -22,3 +22,36 @@ def test_ordinal_follows_file_then_line_order(spark, workdir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert [o for o, _ in got] == list(range(len(expected)))
     assert [m for _, m in got] == expected
+
+
+def test_streaming_publisher_numbers_records_in_publish_order(spark, workdir):
+    import json
+
+    from pitwall.streaming.records import entity_key, publish_lap_files_stream, read_published
+
+    laps = os.path.join(workdir, "laps")
+    expected = []
+    for f in range(3):
+        rows = [[str(10 + f), str(i % 3), str(i), str(i % 20), "1:30.000", ""] for i in range(50)]
+        write_csv(os.path.join(laps, f"split_{f}.csv"), rows)
+        expected.extend(rows)
+    stream, ckpt = os.path.join(workdir, "stream"), os.path.join(workdir, "ckpt")
+    publish_lap_files_stream(spark, laps, stream, ckpt, partition_key=entity_key(), files_per_batch=1)
+    # a rerun on the same checkpoint publishes nothing new
+    publish_lap_files_stream(spark, laps, stream, ckpt, partition_key=entity_key(), files_per_batch=1)
+    recs = read_published(spark, stream).orderBy("ordinal").collect()
+    assert len(recs) == len(expected)
+    assert len({r.ordinal for r in recs}) == len(recs)
+    got = sorted((json.loads(r.payload)["race_id"], int(json.loads(r.payload)["lap"]), r.partition_key)
+                 for r in recs)
+    want = sorted((row[0], int(row[2]), f"{row[0]}-{row[1]}") for row in expected)
+    assert got == want
+    # within a file, seq follows line order
+    by_file = {}
+    for r in recs:
+        p = json.loads(r.payload)
+        by_file.setdefault(p["race_id"], []).append(int(p["lap"]))
+    assert all(v == sorted(v) for v in by_file.values())
+    assert json.loads(recs[0].payload)["milliseconds"] == ""
+    first = json.loads(recs[0].payload)
+    assert recs[0].partition_key == f"{first['race_id']}-{first['driver_id']}"
