@@ -115,3 +115,25 @@ def test_merge_latest_equals_grouping_the_union(spark):
     merged = sorted(merge_latest(base, delta, ["k"]).collect())
     assert merged == sorted(latest_per_key(base.unionByName(delta), ["k"]).collect())
     assert merged == [("a", 6, "x2"), ("b", 7, "y"), ("c", 1, "z"), ("d", 4, "newer")]
+
+
+def test_leftovers_of_a_killed_batch_are_replaced_on_restart(spark, workdir):
+    src = os.path.join(workdir, "stream")
+    table, ckpt, rej = (os.path.join(workdir, n) for n in ("table", "ckpt", "rejects"))
+    half = len(RECORDS) // 2
+    for i in range(0, half, 2):
+        _frame(spark, RECORDS[i:i + 2]).coalesce(1).write.mode("append").parquet(src)
+    run_lap_stream(spark, src, table, ckpt, rej, files_per_batch=1)
+    writer_dirs = os.listdir(os.path.join(table, "batches"))
+    assert len(writer_dirs) == 1
+    writer_dir = os.path.join(table, "batches", writer_dirs[0])
+    next_batch = max(int(b[2:]) for b in os.listdir(writer_dir)) + 1
+    # A killed batch left a partial output holding a record that was never sent.
+    bogus = spark.createDataFrame([("1", "1", "1", "BOGUS", None, None, {}, 10 ** 12)],
+                                  "race_id string, driver_id string, lap string, position string, "
+                                  "time string, milliseconds string, extra map<string,string>, seq long")
+    bogus.write.parquet(os.path.join(writer_dir, f"b={next_batch}"))
+    for i in range(half, len(RECORDS), 2):
+        _frame(spark, RECORDS[i:i + 2]).coalesce(1).write.mode("append").parquet(src)
+    run_lap_stream(spark, src, table, ckpt, rej, files_per_batch=1)
+    assert _norm(read_lap_table(spark, table).collect()) == expected_table()
