@@ -64,3 +64,20 @@ def test_named_queries_and_staged_load(spark, workdir):
     for _ in range(2):
         back = staged_load(df, warehouse, "f1", "results", os.path.join(workdir, "tmp"))
         assert back.count() == 2
+
+
+def test_views_over_processed_folders(spark, workdir):
+    from pyspark.errors import AnalysisException
+
+    from pitwall.plans.fact import fact_sql
+    from pitwall.sources.views import register_parquet_views
+
+    session = spark.newSession()  # its own temporary views
+    assert register_parquet_views(session, os.path.join(workdir, "missing")) == []
+    with pytest.raises(AnalysisException):
+        session.sql(fact_sql()).collect()
+    processed = os.path.join(workdir, "processed")
+    session.createDataFrame([(1, "x")], "id int, v string").write.parquet(os.path.join(processed, "t1"))
+    os.makedirs(os.path.join(processed, "_tmp"))
+    assert register_parquet_views(session, processed) == ["t1"]
+    assert session.sql("SELECT v FROM t1").first().v == "x"
