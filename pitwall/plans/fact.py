@@ -37,6 +37,10 @@ FACT_COLUMNS = [
 
 FACT_INPUTS = ("results", "races", "drivers", "constructors", "circuits", "qualifying")
 
+# Store layout for the two inputs that grow to many rows per race: bucketed
+# alike on the qualifying join key, they meet without a shuffle.
+FACT_JOIN_LAYOUT = {"results": ["race_id", "driver_id"], "qualifying": ["race_id", "driver_id"]}
+
 # The fact query as portable SQL.  Table names are placeholders; chr(92) is a
 # backslash, so chr(92) || 'N' is the source's missing-value marker in any
 # SQL dialect, whatever its string-escape rules.

@@ -31,18 +31,20 @@ class DatasetClashError(ValueError):
 
 
 def ingest_dataset(spark: SparkSession, raw_path: str, entry: str, processed_dir: str,
-                   store, schema: str, specs=None) -> DataFrame:
+                   store, schema: str, specs=None, layouts: dict | None = None) -> DataFrame:
     """Ingest the raw entry ``entry`` stored at ``raw_path``; return the written table.
 
     The dataset is ``entry`` up to its first dot and chooses the spec; an
-    entry with no spec fails before anything is written.
+    entry with no spec fails before anything is written.  ``layouts`` maps
+    a table to the columns the store should bucket it by (see
+    :data:`pitwall.plans.fact.FACT_JOIN_LAYOUT`).
     """
     dataset = entry.split(".", 1)[0]
     spec = spec_for(dataset, specs)
     target = f"{processed_dir.rstrip('/')}/{dataset}"
     read_dataset(spark, raw_path, spec).write.mode("overwrite").parquet(target)
     written = spark.read.parquet(target)
-    store.replace(written, schema, dataset)
+    store.replace(written, schema, dataset, bucket_by=(layouts or {}).get(dataset))
     return written
 
 
@@ -62,7 +64,8 @@ def plan_raw_zone(spark: SparkSession, raw_dir: str, specs=None):
 
 
 def ingest_raw_zone(spark: SparkSession, raw_dir: str, processed_dir: str, store,
-                    schema: str, specs=None, parallel: int = 8) -> DataFrame:
+                    schema: str, specs=None, parallel: int = 8,
+                    layouts: dict | None = None) -> DataFrame:
     """Full refresh of every dataset with a spec; returns (table, rows) per table.
 
     Datasets without a spec are reported as a warning and not ingested.
@@ -74,7 +77,7 @@ def ingest_raw_zone(spark: SparkSession, raw_dir: str, processed_dir: str, store
     def one(item):
         dataset, entry = item
         written = ingest_dataset(spark, f"{raw_dir.rstrip('/')}/{entry}", entry, processed_dir,
-                                 store, schema, specs)
+                                 store, schema, specs, layouts)
         return dataset, written.count()
 
     # Datasets are independent; submitting their jobs together lets the

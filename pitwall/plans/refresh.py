@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.plans.fact import FACT_JOIN_LAYOUT
 from pitwall.plans.ingest import ingest_raw_zone
 from pitwall.plans.warehouse import materialize_named_queries, named_queries
 from pitwall.sources.landing import land_objects
@@ -21,5 +22,6 @@ def raw_zone_to_warehouse(spark: SparkSession, listing: DataFrame, source_root:
     """Run the refresh; returns the warehouse tables read back, by name."""
     lake_root = lake_root.rstrip("/")
     land_objects(listing, source_root, lake_root, key_col)
-    ingest_raw_zone(spark, f"{lake_root}/raw", f"{lake_root}/processed", store, schema)
+    ingest_raw_zone(spark, f"{lake_root}/raw", f"{lake_root}/processed", store, schema,
+                    layouts=FACT_JOIN_LAYOUT)
     return materialize_named_queries(named_queries(schema), store, warehouse, warehouse_schema)

@@ -20,6 +20,10 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Buckets per bucketed table; size so one bucket is a few hundred MB.
+DEFAULT_BUCKETS = 64
+
+
 def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -40,16 +44,28 @@ class CatalogStore:
     def location(self, schema: str | None, table: str) -> str:
         return f"{self.root}/{schema or self.default_schema}/{table}"
 
-    def replace(self, df: DataFrame, schema: str | None, table: str) -> None:
-        """Replace ``schema.table`` with the rows of ``df`` (drop, create, insert)."""
+    def replace(self, df: DataFrame, schema: str | None, table: str,
+                bucket_by: list[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
+        """Replace ``schema.table`` with the rows of ``df`` (drop, create, insert).
+
+        With ``bucket_by``, the table is stored hash-bucketed and sorted on
+        those columns.  Tables bucketed alike on a join key are then joined
+        without shuffling either side; the one shuffle happens here, once.
+        """
         schema = schema or self.default_schema
         with self._catalog_lock:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(schema)} "
                            f"LOCATION '{self.root}/{schema}.db'")
             self.spark.sql(f"DROP TABLE IF EXISTS {self._name(schema, table)}")
-        (df.write.mode("overwrite").format("parquet")
-         .option("path", self.location(schema, table))
-         .saveAsTable(self._name(schema, table)))
+        writer = df
+        if bucket_by:
+            # One file per bucket: group each bucket's rows into one task.
+            writer = df.repartition(buckets, *bucket_by)
+        writer = (writer.write.mode("overwrite").format("parquet")
+                  .option("path", self.location(schema, table)))
+        if bucket_by:
+            writer = writer.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
+        writer.saveAsTable(self._name(schema, table))
 
     def read(self, schema: str | None, table: str) -> DataFrame:
         return self.spark.table(self._name(schema, table))
@@ -75,8 +91,12 @@ class JdbcStore:
         schema = schema or self.default_schema
         return f"{schema}.{table}" if schema else table
 
-    def replace(self, df: DataFrame, schema: str | None, table: str) -> None:
-        """Drop, create and insert ``schema.table``; a failed write raises."""
+    def replace(self, df: DataFrame, schema: str | None, table: str,
+                bucket_by: list[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
+        """Drop, create and insert ``schema.table``; a failed write raises.
+
+        The database lays out its own tables, so ``bucket_by`` is ignored.
+        """
         (df.write.format("jdbc").option("url", self.url)
          .option("dbtable", self._name(schema, table))
          .options(**self.properties).mode("overwrite").save())

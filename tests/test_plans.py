@@ -50,3 +50,23 @@ def test_decode_plan_decodes_once(spark):
     plan = _plan(keyed_rows(with_key_check(decode_records(recs))))
     assert not any(s in plan for s in SLOW_OR_WRONG)
     assert plan.count("from_json") == 1
+
+
+def test_tables_bucketed_alike_join_without_a_shuffle(spark, workdir):
+    from pitwall.sinks.stores import CatalogStore
+
+    store = CatalogStore(spark, workdir)
+    rows = [(i % 50, i % 7, i) for i in range(2000)]
+    for name in ("big_a", "big_b"):
+        df = spark.createDataFrame(rows, "race_id int, driver_id int, v int")
+        store.replace(df, "layout_test", name, bucket_by=["race_id", "driver_id"], buckets=8)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = store.read("layout_test", "big_a").join(store.read("layout_test", "big_b"),
+                                                         ["race_id", "driver_id"])
+        plan = _plan(joined)
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == sum(1 for a in rows for b in rows if a[:2] == b[:2])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
