@@ -126,7 +126,9 @@ def publish_lap_files_stream(spark: SparkSession, lap_dir: str, stream_dir: str,
 
     query = (rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
-    query.awaitTermination(timeout_s)
+    if not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"lap publisher did not finish within {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()
     return {"query_id": query.id}
