@@ -14,23 +14,35 @@ from object storage do; the target's schema is always the caller's.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from pitwall.plans.fact import fact_sql
 
 
-def named_queries(schema: str) -> dict[str, str]:
+@dataclass(frozen=True)
+class NamedQuery:
+    """A warehouse query and how to read its result from the store in parallel."""
+
+    sql: str
+    split_column: str | None = None  # numeric column to split the read on
+    partitions: int | None = None
+
+
+def named_queries(schema: str) -> dict[str, NamedQuery]:
     """The warehouse tables and their queries over the cleaned tables in ``schema``."""
-    return {"fact_races_results": fact_sql(schema=schema)}
+    return {"fact_races_results": NamedQuery(fact_sql(schema=schema), split_column="result_id")}
 
 
-def materialize_named_queries(queries: dict[str, str], source_store, warehouse,
+def materialize_named_queries(queries: dict[str, str | NamedQuery], source_store, warehouse,
                               warehouse_schema: str | None = None) -> dict[str, DataFrame]:
     """Replace each warehouse table with its query's result; return them read back."""
     out = {}
-    for table, sql in queries.items():
-        warehouse.replace(source_store.query(sql), warehouse_schema, table)
+    for table, query in queries.items():
+        q = NamedQuery(query) if isinstance(query, str) else query
+        result = source_store.query(q.sql, split_column=q.split_column, partitions=q.partitions)
+        warehouse.replace(result, warehouse_schema, table)
         out[table] = warehouse.read(warehouse_schema, table)
     return out
 

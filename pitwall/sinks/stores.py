@@ -77,8 +77,17 @@ class CatalogStore:
         return self.spark.sql(sql)
 
 
+# Concurrent JDBC connections per write unless the caller sets numPartitions;
+# a DataFrame with more partitions is coalesced to this many writers.
+DEFAULT_JDBC_WRITERS = 32
+
+
 class JdbcStore:
-    """A relational database reached over JDBC."""
+    """A relational database reached over JDBC.
+
+    ``properties`` are passed to Spark's JDBC source (user, password, driver,
+    ``batchsize``, ``numPartitions``, ...).
+    """
 
     def __init__(self, spark: SparkSession, url: str, properties: dict | None = None,
                  default_schema: str | None = None):
@@ -99,6 +108,7 @@ class JdbcStore:
         """
         (df.write.format("jdbc").option("url", self.url)
          .option("dbtable", self._name(schema, table))
+         .option("numPartitions", DEFAULT_JDBC_WRITERS)
          .options(**self.properties).mode("overwrite").save())
 
     def read(self, schema: str | None, table: str) -> DataFrame:
@@ -109,12 +119,23 @@ class JdbcStore:
               upper: int | None = None, partitions: int | None = None) -> DataFrame:
         """Run ``sql`` inside the database and read its rows as a DataFrame.
 
-        With ``split_column``, bounds and ``partitions``, the result is read
-        by that many parallel queries, each over one range of the column.
+        With ``split_column`` (numeric), the result is read by ``partitions``
+        parallel queries, each over one range of the column (NULLs go to the
+        first).  Bounds not given are taken inside the database with one
+        ``min``/``max`` query over the result.
         """
         reader = self.spark.read.format("jdbc").option("url", self.url).options(**self.properties)
         if split_column is None:
             return reader.option("query", sql).load()
+        if lower is None or upper is None:
+            bounds = (reader.option("query", f"SELECT MIN({split_column}) AS lo, "
+                                             f"MAX({split_column}) AS hi FROM ({sql}) q")
+                      .load().first())
+            if bounds is None or bounds["lo"] is None:
+                return reader.option("query", sql).load()
+            lower = bounds["lo"] if lower is None else lower
+            upper = bounds["hi"] if upper is None else upper
+        reader = self.spark.read.format("jdbc").option("url", self.url).options(**self.properties)
         return (reader.option("dbtable", f"({sql}) AS q")
                 .option("partitionColumn", split_column)
                 .option("lowerBound", lower).option("upperBound", upper)
