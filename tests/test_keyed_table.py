@@ -137,3 +137,28 @@ def test_leftovers_of_a_killed_batch_are_replaced_on_restart(spark, workdir):
         _frame(spark, RECORDS[i:i + 2]).coalesce(1).write.mode("append").parquet(src)
     run_lap_stream(spark, src, table, ckpt, rej, files_per_batch=1)
     assert _norm(read_lap_table(spark, table).collect()) == expected_table()
+
+
+def test_continuous_stream_applies_files_as_they_arrive(spark, workdir):
+    import time
+
+    from pitwall.streaming.lap_stream import start_lap_stream
+
+    src = os.path.join(workdir, "stream")
+    _frame(spark, RECORDS[:4]).coalesce(1).write.mode("append").parquet(src)
+    table = os.path.join(workdir, "table")
+    applied = []
+    query = start_lap_stream(spark, src, table, os.path.join(workdir, "ckpt"),
+                             os.path.join(workdir, "rejects"), trigger_interval="200 milliseconds",
+                             on_batch_done=applied.append)
+    try:
+        deadline = time.time() + 120
+        while not applied and time.time() < deadline:
+            time.sleep(0.1)
+        _frame(spark, RECORDS[4:]).coalesce(1).write.mode("append").parquet(src)
+        while len(applied) < 2 and time.time() < deadline:
+            time.sleep(0.1)
+    finally:
+        query.stop()
+    assert len(applied) >= 2
+    assert _norm(read_lap_table(spark, table).collect()) == expected_table()
