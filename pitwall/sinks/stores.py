@@ -131,10 +131,10 @@ class JdbcStore:
             bounds = (reader.option("query", f"SELECT MIN({split_column}) AS lo, "
                                              f"MAX({split_column}) AS hi FROM ({sql}) q")
                       .load().first())
-            if bounds is None or bounds["lo"] is None:
+            if bounds is None or bounds[0] is None:
                 return reader.option("query", sql).load()
-            lower = bounds["lo"] if lower is None else lower
-            upper = bounds["hi"] if upper is None else upper
+            lower = bounds[0] if lower is None else lower
+            upper = bounds[1] if upper is None else upper
         reader = self.spark.read.format("jdbc").option("url", self.url).options(**self.properties)
         return (reader.option("dbtable", f"({sql}) AS q")
                 .option("partitionColumn", split_column)
