@@ -31,10 +31,24 @@ COPY_CHUNK = 8 << 20
 MAX_COPY_TASKS = 20_000
 
 
+# Hadoop file-system schemes and the Arrow scheme that reaches the same store.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "gs": "gs", "hdfs": "hdfs", "abfss": "abfs", "abfs": "abfs"}
+
+
 def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def _arrow_fs(root: str):
+    """Arrow file system and base path for a Spark-style root path or URI."""
+    from pyarrow import fs as pafs
+
+    if "://" not in root:
+        return pafs.LocalFileSystem(), root
+    scheme, rest = root.split("://", 1)
+    return pafs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{rest}")
+
+
 def land_objects(listing: DataFrame, source_root: str, lake_root: str,
                  key_col: str = "objectKey", prefix: str = RAW_PREFIX,
                  audit_path: str | None = None) -> DataFrame:
@@ -55,10 +69,9 @@ def land_objects(listing: DataFrame, source_root: str, lake_root: str,
 
     def copy_objects(batches):
         import pandas as pd
-        from pyarrow import fs as pafs
 
-        src_fs, src_base = pafs.FileSystem.from_uri(src_root) if "://" in src_root else (pafs.LocalFileSystem(), src_root)
-        dst_fs, dst_base = pafs.FileSystem.from_uri(dst_root) if "://" in dst_root else (pafs.LocalFileSystem(), dst_root)
+        src_fs, src_base = _arrow_fs(src_root)
+        dst_fs, dst_base = _arrow_fs(dst_root)
         for pdf in batches:
             written = []
             for skey, tkey in zip(pdf["source_key"], pdf["target_key"]):
