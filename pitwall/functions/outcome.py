@@ -12,10 +12,14 @@ NULL_MARKER = "\\N"
 def clean_speed(speed_text: Column) -> Column:
     """Every ``\\N`` in the speed text becomes ``0``; the result is a double.
 
-    NULL stays NULL.  Text that is still not a number fails the query, since
-    the cast runs under ANSI mode.
+    NULL stays NULL.  Text that is still not a number fails the query with
+    the offending text, whatever the session's ANSI setting.
     """
-    return F.replace(speed_text, F.lit(NULL_MARKER), F.lit("0")).cast("double")
+    replaced = F.replace(speed_text, F.lit(NULL_MARKER), F.lit("0"))
+    number = replaced.try_cast("double")
+    return F.when(replaced.isNotNull() & number.isNull(),
+                  F.raise_error(F.concat(F.lit("fastest lap speed is not a number: "), replaced))
+                  ).otherwise(number)
 
 
 def has_made_pole_and_won(q_position: Column, position: Column) -> Column:

@@ -19,7 +19,9 @@ from real sizes), and stays a shuffled join beyond them, where adaptive skew
 handling splits the hot driver key.  No hints are given.
 
 ``FACT_RACES_RESULTS_SQL`` is the same query as SQL text, for engines that
-run it over registered views or inside a relational store.
+run it over registered views or inside a relational store.  Its plain
+``CAST`` fails on a speed that is not a number only under ANSI SQL (Spark's
+default, and PostgreSQL's behaviour); the DataFrame form fails regardless.
 """
 
 from __future__ import annotations

@@ -65,3 +65,15 @@ def test_sql_text_matches_dataframe_form(spark):
     via_sql = spark.sql(fact_sql({n: f"t_{n}" for n in t}))
     assert via_sql.columns == FACT_COLUMNS
     assert sorted(via_sql.collect()) == sorted(fact_races_results(**t).collect())
+
+
+def test_bad_speed_fails_even_without_ansi_mode(spark):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises((Py4JJavaError, PySparkException), match="not a number"):
+            fact_races_results(**_tables(spark, speed="fast")).collect()
+        good = {r.result_id: r.fastest_lap_speed for r in fact_races_results(**_tables(spark)).collect()}
+        assert good[1] == pytest.approx(218.3) and good[2] == 0.0 and good[3] is None
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
