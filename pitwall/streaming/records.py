@@ -1,7 +1,7 @@
 """The record stream format and the lap-record publisher.
 
 A record stream is a folder of Parquet files, each record holding
-``seq`` (increasing in publish order), ``partitionKey``, ``data`` (base64
+``seq`` (increasing in publish order, and the stream's order), ``partitionKey``, ``data`` (base64
 text of the payload bytes) and ``arrivedAt``.  It is what a broker
 delivers, and what :mod:`pitwall.streaming.lap_stream` consumes with
 ``readStream``.  Publishing appends one batch of files.
@@ -70,10 +70,16 @@ def to_records(payloads: DataFrame, seq_col: str = "ordinal",
 
 
 def publish(records: DataFrame, stream_dir: str, files: int | None = None) -> None:
-    """Append ``records`` to the stream folder, files following ``seq`` order."""
-    n = files or max(1, records.sparkSession.sparkContext.defaultParallelism)
-    (records.repartitionByRange(n, "seq").sortWithinPartitions("seq")
-     .write.mode("append").parquet(stream_dir))
+    """Append ``records`` to the stream folder.
+
+    Each task writes its own records, sorted by ``seq``; the order of the
+    stream is carried by ``seq`` (consumers order by it), so no shuffle is
+    spent arranging files globally.  ``files`` merges tasks' output into at
+    most that many files, still without a shuffle.
+    """
+    if files:
+        records = records.coalesce(files)
+    records.sortWithinPartitions("seq").write.mode("append").parquet(stream_dir)
 
 
 def read_published(spark: SparkSession, stream_dir: str) -> DataFrame:
