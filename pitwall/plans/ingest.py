@@ -16,6 +16,8 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,4 +86,7 @@ def ingest_raw_zone(spark: SparkSession, raw_dir: str, processed_dir: str, store
     # scheduler fill the cluster with small tables while large ones run.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(to_load)))) as pool:
         counts = list(pool.map(one, to_load))
-    return spark.createDataFrame(counts, "table string, rows long")
+    # A handful of rows built on the driver: Arrow avoids starting Python workers.
+    return spark.createDataFrame(pa.table({
+        "table": pa.array([t for t, _ in counts], pa.string()),
+        "rows": pa.array([n for _, n in counts], pa.int64())}))
