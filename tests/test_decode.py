@@ -20,6 +20,7 @@ def b64(obj_text):
 
 
 def _records(spark):
+    # Made-up lap records for the test, several deliberately corrupted.
     lap = {"race_id": "50", "driver_id": "1", "lap": "1", "position": "1", "time": "1:36.401",
            "milliseconds": "96401"}
     return spark.createDataFrame([

@@ -20,6 +20,8 @@ def _lap(seq, race, drv, lap, pos, extra=None, drop=()):
     return (seq, "lap", base64.b64encode(json.dumps(obj).encode()).decode(), AT)
 
 
+# Made-up records for the test: corrections, copies, a late stale record,
+# an undecodable record and one without a key field.
 RECORDS = [
     _lap(1, "1", "1", "1", "3"), _lap(2, "1", "2", "1", "1"),
     _lap(3, "1", "1", "1", "2"),  # correction of seq 1
@@ -128,7 +130,8 @@ def test_leftovers_of_a_killed_batch_are_replaced_on_restart(spark, workdir):
     assert len(writer_dirs) == 1
     writer_dir = os.path.join(table, "batches", writer_dirs[0])
     next_batch = max(int(b[2:]) for b in os.listdir(writer_dir)) + 1
-    # A killed batch left a partial output holding a record that was never sent.
+    # A killed batch left a partial output holding a record that was never sent
+    # (made up for the test).
     bogus = spark.createDataFrame([("1", "1", "1", "BOGUS", None, None, {}, 10 ** 12)],
                                   "race_id string, driver_id string, lap string, position string, "
                                   "time string, milliseconds string, extra map<string,string>, seq long")

@@ -74,6 +74,7 @@ def test_date_typing_matches_rule(spark, texts):
 FIELDS = ("race_id", "driver_id", "lap", "position", "time", "milliseconds")
 value = st.one_of(st.none(), st.text(max_size=8))
 payload = st.dictionaries(st.sampled_from(FIELDS + ("sector_1", "Lap", "x")), value, max_size=8)
+# Generated payloads are made up for the test; some are deliberately corrupted.
 corruption = st.sampled_from(["none", "truncate_json", "strip_padding", "bad_char", "not_object"])
 
 

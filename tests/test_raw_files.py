@@ -45,7 +45,7 @@ def test_json_lines_by_key_with_dirty_values(spark, workdir):
     with open(p, "w") as f:
         for r in lines:
             f.write(json.dumps(r) + "\n")
-        f.write("{broken\n")
+        f.write("{broken\n")  # a deliberately broken line, made up for the test
     rows = read_dataset(spark, p, RESULTS).collect()
     assert len(rows) == 3
     by_id = {r.result_id: r for r in rows}
