@@ -53,18 +53,41 @@ def entity_key(spec: TableSpec = LAP_TIMES) -> Column:
     return F.concat_ws("-", F.coalesce(F.col(race), F.lit("")), F.coalesce(F.col(driver), F.lit("")))
 
 
+# Spark's base64() breaks long output into 76-character MIME lines unless
+# this setting is off; records carry their data on one line.
+CHUNKED_BASE64 = "spark.sql.chunkBase64String.enabled"
+
+
+def single_line_base64_session(spark: SparkSession) -> SparkSession:
+    """A session sharing ``spark``'s context whose ``base64()`` writes one line.
+
+    Only the new session's setting changes; the caller's session is untouched.
+    """
+    session = spark.newSession()
+    session.conf.set(CHUNKED_BASE64, "false")
+    return session
+
+
+def _base64_line(data: Column, session: SparkSession) -> Column:
+    encoded = F.base64(data)
+    if session.conf.get(CHUNKED_BASE64, "true") == "false":
+        return encoded
+    return F.replace(F.replace(encoded, F.lit("\r"), F.lit("")), F.lit("\n"), F.lit(""))
+
+
 def to_records(payloads: DataFrame, seq_col: str = "ordinal",
                partition_key: str | Column = DEFAULT_PARTITION_KEY) -> DataFrame:
-    """Wrap ``payload`` text as stream records (base64 data).
+    """Wrap ``payload`` text as stream records (base64 data on one line).
 
     ``partition_key`` is a constant text or a column such as :func:`entity_key`.
+    Built in a :func:`single_line_base64_session`, the encoding needs no
+    clean-up pass.
     """
     key = partition_key if isinstance(partition_key, Column) else F.lit(partition_key)
     return payloads.select(
         F.col(seq_col).cast("long").alias("seq"),
         key.alias("partitionKey"),
-        # Spark's base64() breaks long output into MIME lines; records carry one line.
-        F.regexp_replace(F.base64(F.encode(F.col("payload"), "UTF-8")), r"[\r\n]", "").alias("data"),
+        _base64_line(F.encode(F.col("payload"), "UTF-8"), payloads.sparkSession).alias("data"),
         F.current_timestamp().alias("arrivedAt"),
     )
 
@@ -101,7 +124,7 @@ def publish_lap_records(spark: SparkSession, lap_path: str, stream_dir: str,
     table is smaller); the seq of each record is its ordinal.  Returns the
     published records read back from the stream folder.
     """
-    rows = read_lap_rows(spark, lap_path)
+    rows = read_lap_rows(single_line_base64_session(spark), lap_path)
     if first_n is not None:
         rows = rows.where(F.col("ordinal") < F.lit(first_n))
     publish(to_records(lap_payload(rows), "ordinal", partition_key), stream_dir)
@@ -120,7 +143,8 @@ def publish_lap_files_stream(spark: SparkSession, lap_dir: str, stream_dir: str,
     so it increases in publish order across batches and a redone batch
     gets the same numbers.  Runs until the files present are published.
     """
-    rows = tag_splits(spark.readStream.schema(text_schema(LAP_TIMES)).option("header", False)
+    session = single_line_base64_session(spark)
+    rows = tag_splits(session.readStream.schema(text_schema(LAP_TIMES)).option("header", False)
                       .option("quote", '"').option("escape", '"')
                       .option("maxFilesPerTrigger", files_per_batch or 1000).csv(lap_dir))
 

@@ -60,3 +60,16 @@ def test_rejects_and_decoded_partition_the_records(spark):
 def test_decode_fails_on_reject_by_default(spark):
     with pytest.raises((Py4JJavaError, PySparkException)):
         decoded_lap_records(_records(spark)).collect()
+
+
+def test_records_carry_single_line_base64_in_any_session(spark):
+    from pitwall.streaming.records import CHUNKED_BASE64, single_line_base64_session, to_records
+
+    long_text = json.dumps({"race_id": "1", "driver_id": "2", "lap": "3", "note": "x" * 300})
+    before = spark.conf.get(CHUNKED_BASE64)
+    for session in (spark, single_line_base64_session(spark)):
+        df = session.createDataFrame([(0, long_text)], "ordinal long, payload string")
+        data = to_records(df).first().data
+        assert "\n" not in data and "\r" not in data
+        assert base64.b64decode(data, validate=True).decode() == long_text
+    assert spark.conf.get(CHUNKED_BASE64) == before
