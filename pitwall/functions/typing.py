@@ -42,7 +42,12 @@ def typed(text: Column, spec_type: str) -> Column:
     """Convert a text column to ``spec_type`` by the strict rules above."""
     target = spark_type(spec_type)
     if isinstance(target, T.IntegerType):
-        return F.when(text.rlike(INT_TEXT), text.try_cast("int"))
+        # try_cast already takes exactly a sign, digits and the 32-bit range,
+        # except that it trims surrounding whitespace and control characters
+        # (all at or below a space); the end checks reject those, far cheaper
+        # than matching INT_TEXT as a regular expression.
+        untrimmed = (F.substring(text, 1, 1) > F.lit(" ")) & (F.substring(text, -1, 1) > F.lit(" "))
+        return F.when(untrimmed, text.try_cast("int"))
     if isinstance(target, T.FloatType):
         return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("float"))
     if isinstance(target, T.DateType):

@@ -15,7 +15,7 @@ from pitwall.streaming.decode import decode_records
 
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 
-numberish = st.text(alphabet="0123456789+-. eE\\N", min_size=0, max_size=12)
+numberish = st.text(alphabet="0123456789+-. eE\\N\t\n\x00", min_size=0, max_size=12)
 dateish = st.builds(lambda y, m, d, sep: f"{y}{sep}{m:02d}{sep}{d:02d}",
                     st.integers(1900, 2100), st.integers(0, 13), st.integers(0, 32),
                     st.sampled_from(["-", "/", ""]))
@@ -117,3 +117,14 @@ def test_decoder_matches_model(spark, cases):
         if obj is not None:
             assert tuple(r[f] for f in FIELDS) == tuple(obj.get(f) for f in FIELDS)
             assert r.extra == {k: v for k, v in obj.items() if k not in FIELDS}
+
+
+@SETTINGS
+@given(st.lists(st.one_of(numberish, st.none()), min_size=1, max_size=200))
+def test_int_typing_ignores_the_ansi_setting(spark, texts):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert _typed_values(spark, texts, "int") == [int_rule(t) for t in texts]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
