@@ -70,3 +70,18 @@ def test_tables_bucketed_alike_join_without_a_shuffle(spark, workdir):
         assert joined.count() == sum(1 for a in rows for b in rows if a[:2] == b[:2])
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_hot_key_is_combined_before_the_shuffle(spark):
+    from pitwall.operators.latest import latest_per_key
+
+    # One key holds a third of the rows (a redelivery storm), the rest are distinct.
+    hot = [("1", "1", "1", f"p{i}", i) for i in range(1000)]
+    rest = [("2", str(i), "1", "x", i) for i in range(2000)]
+    df = spark.createDataFrame(hot + rest, "race_id string, driver_id string, lap string, "
+                                           "position string, seq long").repartition(8)
+    out = latest_per_key(df, ["race_id", "driver_id", "lap"])
+    plan = _plan(out)
+    assert plan.index("partial_max_by") > plan.index("Exchange")  # partial aggregate sits below it
+    rows = {(r.race_id, r.driver_id): (r.position, r.seq) for r in out.collect()}
+    assert len(rows) == 2001 and rows[("1", "1")] == ("p999", 999)
