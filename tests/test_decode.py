@@ -73,3 +73,13 @@ def test_records_carry_single_line_base64_in_any_session(spark):
         assert "\n" not in data and "\r" not in data
         assert base64.b64decode(data, validate=True).decode() == long_text
     assert spark.conf.get(CHUNKED_BASE64) == before
+
+
+def test_repeated_keys_keep_the_last_value(spark):
+    # A made-up payload that repeats keys; like common JSON decoders, the last value wins.
+    text = '{"race_id": "1", "driver_id": "2", "lap": "2", "lap": "3", "x": "a", "x": "b"}'
+    df = spark.createDataFrame([_rec(1, b64(text))],
+                               "seq long, partitionKey string, data string, arrivedAt timestamp")
+    row = decode_records(df).first()
+    assert row.reason is None and row.lap == "3" and row.extra == {"x": "b"}
+    assert json.loads(text)["lap"] == row.lap
