@@ -51,7 +51,8 @@ def _parser() -> argparse.ArgumentParser:
     store_args(sp)
 
     sp = sub.add_parser("refresh", help="land, ingest and rebuild the warehouse tables")
-    sp.add_argument("listing", help="Parquet listing of the source bucket (objectKey, sizeBytes)")
+    sp.add_argument("listing", help="Parquet listing of the source bucket (objectKey, sizeBytes), "
+                                    "or '-' to list the source root")
     sp.add_argument("source_root")
     sp.add_argument("lake_root")
     store_args(sp, warehouse=True)
@@ -100,7 +101,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
 
         store = _store(spark, args.store, args.jdbc_property)
         warehouse = _store(spark, args.warehouse, args.warehouse_property, "warehouse")
-        listing = spark.read.parquet(args.listing)
+        from pitwall.sources.landing import list_objects
+
+        listing = (list_objects(spark, args.source_root) if args.listing == "-"
+                   else spark.read.parquet(args.listing))
         tables = raw_zone_to_warehouse(spark, listing, args.source_root, args.lake_root, store,
                                        args.schema, warehouse)
         out["tables"] = sorted(tables)

@@ -18,6 +18,7 @@ as ``weather.csv`` and ``weather.json``).
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,6 +100,57 @@ def land_objects(listing: DataFrame, source_root: str, lake_root: str,
     return spark.read.parquet(audit_path)
 
 
+LISTING_SCHEMA = "objectKey string, sizeBytes long"
+
+
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Every object under ``root`` as (objectKey, sizeBytes), for landing.
+
+    Unlike :func:`list_files`, hidden files and empty files are included, and
+    folders appear as ``key/`` markers of size 0.  The top level is listed on
+    the driver (one entry per dataset or file); each top-level folder's
+    subtree is then listed by its own task.
+    """
+    from pyarrow import fs as pafs
+
+    root = _local(root).rstrip("/")
+    fs, base = _arrow_fs(root)
+    top = fs.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True))
+    names = [i.base_name for i in top]
+    is_dir = [i.type == pafs.FileType.Directory for i in top]
+    sizes = [0 if d else (i.size or 0) for i, d in zip(top, is_dir)]
+    entries = spark.createDataFrame(pa.table({
+        "name": pa.array(names, pa.string()), "is_dir": pa.array(is_dir, pa.bool_()),
+        "size": pa.array(sizes, pa.int64())}), "name string, is_dir boolean, size long")
+
+    def expand(batches):
+        import pandas as pd
+        from pyarrow import fs as afs
+
+        efs, ebase = _arrow_fs(root)
+        for pdf in batches:
+            keys, lens = [], []
+            for name, folder, size in zip(pdf["name"], pdf["is_dir"], pdf["size"]):
+                if not folder:
+                    keys.append(name)
+                    lens.append(int(size))
+                    continue
+                keys.append(name + "/")
+                lens.append(0)
+                for info in efs.get_file_info(afs.FileSelector(f"{ebase}/{name}", recursive=True)):
+                    rel = name + "/" + info.path[len(f"{ebase}/{name}/"):]
+                    if info.type == afs.FileType.Directory:
+                        keys.append(rel + "/")
+                        lens.append(0)
+                    else:
+                        keys.append(rel)
+                        lens.append(int(info.size or 0))
+            yield pd.DataFrame({"objectKey": keys, "sizeBytes": pd.Series(lens, dtype="int64")})
+
+    tasks = max(1, min(len(names), spark.sparkContext.defaultParallelism * 4))
+    return entries.repartition(tasks).mapInPandas(expand, LISTING_SCHEMA)
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Data files under ``root`` as (key relative to root, size), listed by Spark.
 

@@ -47,3 +47,25 @@ def test_list_files_gives_relative_keys(spark, workdir):
         os.makedirs(os.path.dirname(p), exist_ok=True)
         open(p, "w").write("x")
     assert sorted(r.key for r in list_files(spark, workdir).collect()) == ["a.csv", "d/x.json"]
+
+
+def test_list_objects_sees_hidden_files_and_folders_and_feeds_landing(spark, workdir):
+    from pitwall.sources.landing import list_objects
+
+    src, lake = os.path.join(workdir, "bucket"), os.path.join(workdir, "lake")
+    files = {"circuits.csv": b"a\n", ".DS_Store": b"\0\0", "_manifest.txt": b"m",
+             "lap_times/s_1.csv": b"1,1\n", "lap_times/deep/s_2.csv": b"2,2\n",
+             "qualifying/.keep": b"", "empty.txt": b""}
+    for k, v in files.items():
+        os.makedirs(os.path.dirname(os.path.join(src, k)), exist_ok=True)
+        open(os.path.join(src, k), "wb").write(v)
+    os.makedirs(os.path.join(src, "marker_only"))
+    listing = list_objects(spark, src)
+    got = {r.objectKey: r.sizeBytes for r in listing.collect()}
+    want = {k: len(v) for k, v in files.items()}
+    want.update({"lap_times/": 0, "lap_times/deep/": 0, "qualifying/": 0, "marker_only/": 0})
+    assert got == want
+    audit = {r.source_key: r.bytes for r in land_objects(listing, src, lake).collect()}
+    assert audit == want
+    assert open(os.path.join(lake, "raw", "lap_times/deep/s_2.csv"), "rb").read() == b"2,2\n"
+    assert os.path.isdir(os.path.join(lake, "raw", "marker_only"))
