@@ -156,7 +156,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     Uses the ``binaryFile`` source for its parallel listing, reading no file
     contents.  Hidden files (names starting with ``.`` or ``_``) and empty
-    folders are not listed, which is what discovery skips anyway.
+    folders are not listed, which is what discovery skips anyway; neither
+    are zero-length files, which hold no rows.
     """
     base = paths.qualified(spark, root).rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
