@@ -140,8 +140,10 @@ def publish_lap_files_stream(spark: SparkSession, lap_dir: str, stream_dir: str,
     is kept in the checkpoint) and its rows are appended to the stream folder
     as records.  Within a micro-batch records follow stored order; ``seq``
     is ``batch_id * BATCH_SEQ_SPAN`` plus the row's position in the batch,
-    so it increases in publish order across batches and a redone batch
-    gets the same numbers.  Runs until the files present are published.
+    so it increases in publish order across batches.  A batch redone after
+    a crash resends its records with the same numbers: copies, which
+    consumers keyed on ``seq`` ignore.  Runs until the files present are
+    published.
     """
     session = single_line_base64_session(spark)
     rows = tag_splits(session.readStream.schema(text_schema(LAP_TIMES)).option("header", False)
