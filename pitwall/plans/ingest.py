@@ -19,9 +19,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitwall.sources.landing import dataset_entries, discover_datasets, list_files
+from pitwall.sources.landing import dataset_entries, list_files
 from pitwall.sources.raw_files import read_dataset
 from pitwall.specs import RACING_SPECS, spec_for
 
@@ -51,17 +50,22 @@ def ingest_dataset(spark: SparkSession, raw_path: str, entry: str, processed_dir
 
 
 def plan_raw_zone(spark: SparkSession, raw_dir: str, specs=None):
-    """Discover the raw zone: (datasets to load as (dataset, entry), datasets without spec)."""
+    """Discover the raw zone: (datasets to load as (dataset, entry), datasets without spec).
+
+    One listing pass yields the distinct (dataset, entry) pairs, one per
+    top-level entry, from which clashes and unknown datasets follow.
+    """
     specs = RACING_SPECS if specs is None else specs
-    listing = list_files(spark, raw_dir)
-    found = discover_datasets(listing, "key", tuple(specs)).collect()
-    clashes = sorted(r["dataset"] for r in found if r["has_spec"] and r["clash"])
+    pairs = (dataset_entries(list_files(spark, raw_dir), "key")
+             .select("dataset", "entry").distinct().collect())
+    entries_of: dict[str, set] = {}
+    for r in pairs:
+        entries_of.setdefault(r["dataset"], set()).add(r["entry"])
+    clashes = sorted(d for d, e in entries_of.items() if d in specs and len(e) > 1)
     if clashes:
         raise DatasetClashError(f"several raw entries for datasets {clashes}")
-    entries = (dataset_entries(listing, "key").where(F.col("dataset").isin(list(specs)))
-               .select("dataset", "entry").distinct().collect())
-    to_load = sorted((r["dataset"], r["entry"]) for r in entries)
-    unknown = sorted(r["dataset"] for r in found if not r["has_spec"])
+    to_load = sorted((d, next(iter(e))) for d, e in entries_of.items() if d in specs)
+    unknown = sorted(d for d in entries_of if d not in specs)
     return to_load, unknown
 
 
