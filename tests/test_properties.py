@@ -128,3 +128,23 @@ def test_int_typing_ignores_the_ansi_setting(spark, texts):
         assert _typed_values(spark, texts, "int") == [int_rule(t) for t in texts]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+key_seq = st.tuples(st.integers(0, 15), st.integers(0, 30))
+
+
+@SETTINGS
+@given(st.lists(key_seq, max_size=40), st.lists(key_seq, max_size=40))
+def test_merge_latest_equals_grouping_the_union(spark, base_rows, delta_rows):
+    from pitwall.operators.latest import latest_per_key, merge_latest
+
+    # Made-up rows for the test; the base holds one row per key, as a compacted table does,
+    # and a row's value is determined by its (key, seq), as copies of one record are.
+    base = {}
+    for k, seq in base_rows:
+        base[k] = max(seq, base.get(k, seq))
+    schema = "k int, seq long, v string"
+    base_df = spark.createDataFrame([(k, s, f"{k}:{s}") for k, s in base.items()], schema)
+    delta_df = spark.createDataFrame([(k, s, f"{k}:{s}") for k, s in delta_rows], schema)
+    merged = sorted(merge_latest(base_df, delta_df, ["k"]).collect())
+    assert merged == sorted(latest_per_key(base_df.unionByName(delta_df), ["k"]).collect())
