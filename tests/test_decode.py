@@ -83,3 +83,10 @@ def test_repeated_keys_keep_the_last_value(spark):
     row = decode_records(df).first()
     assert row.reason is None and row.lap == "3" and row.extra == {"x": "b"}
     assert json.loads(text)["lap"] == row.lap
+
+
+def test_base64_with_a_trailing_line_break_is_rejected(spark):
+    # A made-up record whose base64 text ends with a line break.
+    df = spark.createDataFrame([_rec(1, b64('{"race_id": "1"}') + "\n")],
+                               "seq long, partitionKey string, data string, arrivedAt timestamp")
+    assert decode_records(df).first().reason == "not_base64"

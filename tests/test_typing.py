@@ -45,3 +45,10 @@ def test_conform_orders_types_and_uses_alternates(spark):
     out = conform(df, spec)
     assert out.columns == ["bee", "ay", "fastest_lap"]
     assert sorted(out.collect(), key=repr) == sorted([(5, "x", 12), (None, "y", 3)], key=repr)
+
+
+@pytest.mark.parametrize("spec_type,text", [
+    ("float", "0\n"), ("float", "1.5\n"), ("date", "2020-01-01\n"), ("int", "7\n")])
+def test_trailing_line_break_is_not_accepted(spark, spec_type, text):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(typed(F.col("t"), spec_type).alias("v")).first()["v"] is None
