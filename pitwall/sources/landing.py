@@ -36,17 +36,13 @@ MAX_COPY_TASKS = 20_000
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "gs": "gs", "hdfs": "hdfs", "abfss": "abfs", "abfs": "abfs"}
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def _arrow_fs(root: str):
-    """Arrow file system and base path for a Spark-style root path or URI."""
+def arrow_filesystem(uri: str):
+    """Arrow file system and path for a qualified URI (``paths.qualified`` gives one)."""
     from pyarrow import fs as pafs
 
-    if "://" not in root:
-        return pafs.LocalFileSystem(), root
-    scheme, rest = root.split("://", 1)
+    scheme, _, rest = uri.rpartition("://")
+    if scheme in ("", "file"):
+        return pafs.LocalFileSystem(), rest.removeprefix("file:")
     return pafs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{rest}")
 
 
@@ -61,7 +57,7 @@ def land_objects(listing: DataFrame, source_root: str, lake_root: str,
     never forces the copies to run again just to recompute the audit.
     """
     spark = listing.sparkSession
-    src_root, dst_root = _local(source_root).rstrip("/"), _local(lake_root).rstrip("/")
+    src_root, dst_root = (paths.qualified(spark, r).rstrip("/") for r in (source_root, lake_root))
     keys = listing.select(F.col(key_col).alias("source_key"),
                           target_key(F.col(key_col), prefix).alias("target_key"))
     # One task per object (up to a cap), so large objects never queue
@@ -71,8 +67,8 @@ def land_objects(listing: DataFrame, source_root: str, lake_root: str,
     def copy_objects(batches):
         import pandas as pd
 
-        src_fs, src_base = _arrow_fs(src_root)
-        dst_fs, dst_base = _arrow_fs(dst_root)
+        src_fs, src_base = arrow_filesystem(src_root)
+        dst_fs, dst_base = arrow_filesystem(dst_root)
         for pdf in batches:
             written = []
             for skey, tkey in zip(pdf["source_key"], pdf["target_key"]):
@@ -113,8 +109,8 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """
     from pyarrow import fs as pafs
 
-    root = _local(root).rstrip("/")
-    fs, base = _arrow_fs(root)
+    root = paths.qualified(spark, root).rstrip("/")
+    fs, base = arrow_filesystem(root)
     top = fs.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True))
     names = [i.base_name for i in top]
     is_dir = [i.type == pafs.FileType.Directory for i in top]
@@ -127,7 +123,7 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
         import pandas as pd
         from pyarrow import fs as afs
 
-        efs, ebase = _arrow_fs(root)
+        efs, ebase = arrow_filesystem(root)
         for pdf in batches:
             keys, lens = [], []
             for name, folder, size in zip(pdf["name"], pdf["is_dir"], pdf["size"]):
