@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import bpe, token_files, url_rules, warc
+from pitwall.llm import bpe, licenses, quality, simhash, token_files, url_rules, warc
 from pitwall.llm.tables import shared_folder
 
 URL_RULES = """
@@ -53,3 +53,28 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write_archive(_table(spark, tables_dir, "pages"), folder)
     return warc.read_archive(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group of near copies that it belongs to."""
+    return simhash.simhash_groups(_table(spark, tables_dir, "documents"))
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance of every document to be good, and whether it is kept."""
+    docs = _table(spark, tables_dir, "documents")
+    weights = quality.train_quality_model(docs, _table(spark, tables_dir, "labels"))
+    return quality.score_quality(docs.select("doc_id", "text"), weights).select(
+        "doc_id", "quality_score", (F.col("quality_score") >= quality.MIN_QUALITY).alias("kept"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices in every document: places of the known phrases, all labels, and how clear the best one is."""
+    found = licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+    labels = "array_join(array_sort(array_distinct(transform({}, d -> d.label))), ',')"
+    return found.withColumn("base", F.expr("filter(detections, d -> d.notice)")).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.expr("array_min(transform(base, d -> d.first_word))").alias("first_word"),
+        F.expr("array_max(transform(base, d -> d.first_word))").alias("last_word"),
+        F.expr(labels.format("base")).alias("base_labels"), F.expr(labels.format("detections")).alias("labels"),
+        F.expr("coalesce(array_max(transform(detections, d -> d.weight)), 0D)").alias("score"))
