@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pitwall.llm.bpe import in_groups
+from pitwall.llm.words import LETTERS_AND_DIGITS
 
 #: Phrases whose every occurrence is reported, whatever it overlaps.
 NOTICES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -66,9 +67,6 @@ GENERAL = (("all-rights-reserved", "all rights reserved", "reserved", 2, 0.7), (
            ("copyright", "(?:copyright|copr)(?: c| ©)? (?:19|20)\\d\\d", "copyright", 1, 0.5),
            ("no-commercial-use", "(?:not for|no) commercial use", "commercial", 2, 0.7))
 
-#: Bytes of lower-cased ASCII that aren't part of words become spaces.
-WORDS_ONLY = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -102,7 +100,7 @@ def signature_rules() -> dict[bytes, list[Rule]]:
 
 def find_licenses(text: str) -> tuple[int, list[tuple[Rule, int, int]]]:
     """The number of words, and (rule, first word, last word) of each detection that stands."""
-    words = text.encode().translate(WORDS_ONLY).split()
+    words = text.encode().translate(LETTERS_AND_DIGITS).split()
     rules = signature_rules()
     keywords = rules.keys() & set(words)
     if not keywords:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import bpe, licenses, quality, simhash, token_files, url_rules, warc
+from pitwall.llm import bpe, decontamination, licenses, passages, quality, simhash, token_files, url_rules, vectors, warc
 from pitwall.llm.tables import shared_folder
 
 URL_RULES = """
@@ -40,13 +40,18 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_rules.match_url_rules(pages, spark.sql(URL_RULES)).select("page_id", "host", "path", "rule", "verdict")
 
 
-def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def encode_documents(docs: DataFrame) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    return bpe.encode_and_decode(_table(spark, tables_dir, "documents"), _tokenizer()).select(
+    return bpe.encode_and_decode(docs, _tokenizer()).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The digests for all documents."""
+    return encode_documents(_table(spark, tables_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page and describe the records read back."""
     folder = shared_folder(spark, "web-archive")
@@ -60,12 +65,12 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.simhash_groups(_table(spark, tables_dir, "documents"))
 
 
-def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The chance of every document to be good, and whether it is kept."""
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that the classifier keeps, with their chance to be good."""
     docs = _table(spark, tables_dir, "documents")
     weights = quality.train_quality_model(docs, _table(spark, tables_dir, "labels"))
-    return quality.score_quality(docs.select("doc_id", "text"), weights).select(
-        "doc_id", "quality_score", (F.col("quality_score") >= quality.MIN_QUALITY).alias("kept"))
+    return quality.score_quality(docs.select("doc_id", "text"), weights).where(
+        F.col("quality_score") >= quality.MIN_QUALITY).select("doc_id", "quality_score")
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,3 +83,20 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.expr("array_max(transform(base, d -> d.first_word))").alias("last_word"),
         F.expr(labels.format("base")).alias("base_labels"), F.expr(labels.format("detections")).alias("labels"),
         F.expr("coalesce(array_max(transform(detections, d -> d.weight)), 0D)").alias("score"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near copies of every embedding; the first of each group is kept."""
+    return vectors.near_vectors(_table(spark, tables_dir, "embeddings")).withColumn("kept", F.expr("vec_id = component_id"))
+
+
+def benchmark_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that repeats an item of the benchmark, with the item and the place."""
+    return decontamination.find_benchmark_copies(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document occurred earlier, and the digest of what stays."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return passages.remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
