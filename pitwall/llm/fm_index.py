@@ -44,7 +44,7 @@ class FMIndex:
     """
 
     def __init__(self, text: np.ndarray):
-        self.places = suffix_array(text)
+        self.places = suffix_array(text).astype(np.int32)
         self.smaller = np.concatenate([[0], np.cumsum(np.bincount(text))])
         row, self.levels = text[self.places - 1], []
         for bit in range(int(text.max()).bit_length() - 1, -1, -1):
@@ -64,24 +64,27 @@ class FMIndex:
         """One step of backward search: where suffixes that ``number`` precedes begin or end."""
         return self.smaller[number] + self._descend(number, place) - self.starts[number]
 
-    def repeats(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    def repeats(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the patterns ``text[start:start + length]`` occur more than once, and the first place of each."""
         own = np.arange(len(starts))
-        last = text[starts + length - 1]
+        ends = starts + lengths - 1
+        last = text[ends]
         low, high = self.smaller[last], self.smaller[last + 1]
-        for offset in range(length - 2, -1, -1):
+        done = []
+        for step in range(1, int(lengths.max(initial=0)) + 1):
             more = high - low > 1
             own, low, high = own[more], low[more], high[more]
-            number = text[starts[own] + offset]
+            ready = lengths[own] == step
+            if ready.any():
+                done.append((own[ready], low[ready], high[ready]))
+                own, low, high = own[~ready], low[~ready], high[~ready]
+            if not len(own):
+                break
+            number = text[ends[own] - step]
             low, high = self.step(number, low), self.step(number, high)
-        more = high - low > 1
-        own, low, high = own[more], low[more], high[more]
-        if not len(own):
-            return own, low
-        # Patterns of one length have equal or separate ranges of suffixes.
-        ranges, place = np.unique(low, return_inverse=True)
-        ends = np.zeros(len(ranges), np.int64)
-        ends[place] = high
-        bounds = np.stack([ranges, ends], 1).ravel()
-        firsts = np.minimum.reduceat(np.append(self.places, len(text)), bounds)[::2]
-        return own, firsts[place]
+        if not done:
+            return own[:0], own[:0]
+        own, low, high = (np.concatenate(part) for part in zip(*done))
+        ranges, place = np.unique(low * (len(text) + 1) + high, return_inverse=True)
+        bounds = np.stack(np.divmod(ranges, len(text) + 1), 1).ravel()
+        return own, np.minimum.reduceat(np.append(self.places, len(text)), bounds)[::2][place]

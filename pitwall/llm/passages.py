@@ -35,15 +35,28 @@ ANCHOR_WORDS = 5
 COMMON_ANCHOR = 2_000
 
 
-def anchors(codes: np.ndarray, window: int) -> np.ndarray:
-    """The anchor of each window, by the window's first word."""
-    least = sequence_codes(codes, min(ANCHOR_WORDS, window))
-    span, have = window - min(ANCHOR_WORDS, window) + 1, 1
+def sliding(best: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
+    """The least or greatest of each run of ``span`` values."""
+    have = 1
     while have < span:
         step = min(have, span - have)
-        least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
+        values = best(values[:-step], values[step:]) if len(values) > step else values[:0]
         have += step
-    return least
+    return values
+
+
+def anchors(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each window, by the window's first word, and the anchor at each place that holds one.
+
+    Anchors only select candidates, so 48 bits are enough.
+    """
+    size = min(ANCHOR_WORDS, window)
+    runs, span = sequence_codes(codes, size) >> np.uint64(16), window - size + 1
+    least = sliding(np.minimum, runs, span)
+    if not len(least):
+        return least, least
+    edge = np.zeros(span - 1, np.uint64)
+    return least, runs[sliding(np.maximum, np.concatenate([edge, least, edge]), span) == runs]
 
 
 def segments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,11 +77,8 @@ def _repeated_anchors(rows: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             ids, parts = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                codes = word_codes(_words(text))
-                values = anchors(codes, window)
                 # Count places, not segments: a text that repeats itself can be one segment.
-                places = sequence_codes(codes, min(ANCHOR_WORDS, window))
-                found, counts = np.unique(places[np.isin(places, values[segments(values)[0]])], return_counts=True)
+                found, counts = np.unique(anchors(word_codes(_words(text)), window)[1], return_counts=True)
                 ids.append(np.full(len(found), doc_id, np.int64))
                 parts.append((found, counts))
             if ids:
@@ -83,11 +93,26 @@ def _repeated_anchors(rows: DataFrame, window: int) -> DataFrame:
         F.collect_list(F.when(F.col("n") > COMMON_ANCHOR, F.col("anchor"))).alias("common"))
 
 
-SEGMENT = "key long, doc_id long, mark long, first long, n long, words binary"
+SEGMENT = "key long, doc_id long, mark int, first long, n long, words binary"
+
+
+def _candidates(codes: np.ndarray, own: list[int], common: list[int], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, first window and number of windows of each segment to compare."""
+    values = anchors(codes, window)[0]
+    first, n = segments(values)
+    keys = values[first].view(np.int64)
+    wanted, single = np.isin(keys, own), np.isin(keys, common) if common else np.zeros(len(keys), bool)
+    if not single.any():
+        return keys[wanted], first[wanted], n[wanted]
+    alone = np.flatnonzero(np.repeat(single, n))
+    alone_keys = sequence_codes(codes, window)[alone]
+    runs, sizes = segments(alone_keys + (alone - np.arange(len(alone))).astype(np.uint64))
+    return (np.concatenate([keys[wanted], alone_keys[runs].view(np.int64)]), np.concatenate([first[wanted], alone[runs]]),
+            np.concatenate([n[wanted], sizes]))
 
 
 def _cut_segments(window: int):
-    """Rows of ``SEGMENT``; one without words has an equal segment before it and is removed already."""
+    """Rows of ``SEGMENT``; one without words has equal segments before it and is removed already."""
     def cut(batches):
         for batch in batches:
             seen: dict[tuple[int, bytes], tuple[int, int]] = {}
@@ -96,19 +121,20 @@ def _cut_segments(window: int):
             order = np.argsort(columns[0].to_numpy(), kind="stable").tolist()
             for doc_id, mark, text, own, common in ([c[i].as_py() for c in columns] for i in order):
                 codes = word_codes(_words(text))
-                values = anchors(codes, window)
-                single = np.isin(values, np.array(common, np.int64).view(np.uint64))
-                keys = np.where(single, sequence_codes(codes, window), values)
-                wanted = single | np.isin(values, np.array(own, np.int64).view(np.uint64))
-                short = codes.astype("<u4")
-                for first, n in zip(*(a.tolist() for a in segments(keys))):
-                    if wanted[first]:
-                        words, key = short[first:first + n + window - 1].tobytes(), int(keys[first].view(np.int64))
-                        place = seen.setdefault((key, words), (doc_id, first))
-                        out.append((key, doc_id, mark, first, n, words if place == (doc_id, first) else None))
+                short, known = codes.astype("<u4"), np.zeros(len(codes) + 1, bool)
+                for key, first, n in sorted(zip(*(a.tolist() for a in _candidates(codes, own, common, window))), key=lambda s: s[1]):
+                    words = short[first:first + n + window - 1].tobytes()
+                    if seen.setdefault((key, words), (doc_id, first)) == (doc_id, first):
+                        out.append((key, doc_id, mark, first, n, words))
+                    else:
+                        known[first:first + n] = True
+                if known.any():
+                    first, n = segments(known)
+                    out += [(hash((doc_id, a)), doc_id, mark, a, b, None) for a, b in zip(first[known[first]].tolist(), n[known[first]].tolist())]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*out), [*[pa.int64()] * 5, pa.binary()])], names=["key", "doc_id", "mark", "first", "n", "words"])
+                    zip(*out), [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()])],
+                    names=["key", "doc_id", "mark", "first", "n", "words"])
     return cut
 
 
@@ -132,11 +158,22 @@ def _search_shards(window: int):
             row = np.repeat(np.arange(len(n)), n)
             offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             starts = (stops - sizes)[row] + offset
-            found, earliest = FMIndex(numbers).repeats(numbers, starts, window)
-            other = np.searchsorted(stops, earliest)
-            place = first[other] + earliest - (stops - sizes)[other]
-            row, start = row[found], first[row[found]] + offset[found]
-            late = (doc_id[other] < doc_id[row]) | ((doc_id[other] == doc_id[row]) & (place < start))
+            index = FMIndex(numbers)
+
+            def earlier(row, starts, lengths):
+                """Which patterns also start in an earlier document or at an earlier word."""
+                found, place = index.repeats(numbers, starts, lengths)
+                other, row = np.searchsorted(stops, place), row[found]
+                before = first[other] + place - (stops - sizes)[other] < first[row] + starts[found] - (stops - sizes)[row]
+                return found[(doc_id[other] < doc_id[row]) | ((doc_id[other] == doc_id[row]) & before)]
+
+            # A segment that stood earlier as a whole needs no search for its windows.
+            whole = np.zeros(len(n), bool)
+            whole[earlier(np.arange(len(n)), stops - sizes, sizes)] = True
+            late = np.repeat(whole, n)
+            rest = np.flatnonzero(~late)
+            late[rest[earlier(row[rest], starts[rest], np.full(len(rest), window))]] = True
+            start = first[row] + offset
             row, start = row[late], start[late]
             if len(row):
                 head, count = segments(start - np.arange(len(start)) + row * (int(start.max()) + len(start) + 1))
@@ -157,12 +194,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str
     docs = docs.drop("n_words", "n_removed", "kept_text")
     rows = docs.where(docs[id_col].isNotNull()).select(
         docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
-    found = rows.withColumn("mark", F.xxhash64("text")).join(_repeated_anchors(rows, window), "doc_id").select(
+    found = rows.withColumn("mark", F.hash("text")).join(_repeated_anchors(rows, window), "doc_id").select(
         "doc_id", "mark", "text", "anchors", "common").mapInArrow(_cut_segments(window), SEGMENT)
     spans = found.repartition("key").sortWithinPartitions("key").mapInArrow(
-        _search_shards(window), "doc_id long, mark long, first long, n long").groupBy("doc_id", "mark").agg(
+        _search_shards(window), "doc_id long, mark int, first long, n long").groupBy("doc_id", "mark").agg(
         F.collect_list(F.struct("first", "n")).alias("_spans"))
-    joined = docs.withColumns({"_id": F.col(id_col).cast("long"), "_mark": F.xxhash64(F.col(text_col).cast("string"))}).join(
+    joined = docs.withColumns({"_id": F.col(id_col).cast("long"), "_mark": F.hash(F.col(text_col).cast("string"))}).join(
         spans.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), "_spans"), ["_id", "_mark"], "left")
 
     names = docs.columns
