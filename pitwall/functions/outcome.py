@@ -16,7 +16,8 @@ def clean_speed(speed_text: Column) -> Column:
     the offending text, whatever the session's ANSI setting.
     """
     replaced = F.replace(speed_text, F.lit(NULL_MARKER), F.lit("0"))
-    number = replaced.try_cast("double")
+    # A cast would take the suffixes of Java's number literals, as in 218.3d.
+    number = F.when(~replaced.rlike(r"[dDfF]\s*\z"), replaced.try_cast("double"))
     return F.when(replaced.isNotNull() & number.isNull(),
                   F.raise_error(F.concat(F.lit("fastest lap speed is not a number: "), replaced))
                   ).otherwise(number)

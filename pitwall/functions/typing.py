@@ -46,9 +46,9 @@ def typed(text: Column, spec_type: str) -> Column:
     if isinstance(target, T.IntegerType):
         # try_cast already takes exactly a sign, digits and the 32-bit range,
         # except that it trims surrounding whitespace and control characters
-        # (all at or below a space); the end checks reject those, far cheaper
-        # than matching INT_TEXT as a regular expression.
-        untrimmed = (F.substring(text, 1, 1) > F.lit(" ")) & (F.substring(text, -1, 1) > F.lit(" "))
+        # (those up to the space, and DEL); the end checks reject those, far
+        # cheaper than matching INT_TEXT as a regular expression.
+        untrimmed = F.substring(text, 1, 1).between("!", "~") & F.substring(text, -1, 1).between("!", "~")
         return F.when(untrimmed, text.try_cast("int"))
     if isinstance(target, T.FloatType):
         return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("float"))

@@ -56,7 +56,7 @@ SELECT r.result_id,
        r.position,
        q.position AS q_position,
        r.laps,
-       CAST(replace(r.fastest_lap_speed, chr(92) || 'N', '0') AS DOUBLE) AS fastest_lap_speed,
+       CAST(replace(r.fastest_lap_speed, chr(92) || 'N', '0') AS {double}) AS fastest_lap_speed,
        CASE WHEN q.position = 1 AND r.position = 1 THEN 1 ELSE 0 END AS has_made_pole_and_won,
        CASE WHEN r.position = 1 THEN 1 ELSE 0 END AS has_won,
        CASE WHEN r.position IS NULL THEN 1 ELSE 0 END AS has_abandoned,
@@ -70,16 +70,18 @@ JOIN {qualifying} q ON r.race_id = q.race_id AND r.driver_id = q.driver_id
 """
 
 
-def fact_sql(table_names: dict[str, str] | None = None, schema: str | None = None) -> str:
+def fact_sql(table_names: dict[str, str] | None = None, schema: str | None = None,
+             double_type: str = "DOUBLE") -> str:
     """The fact query text over the given table names (default: the input names).
 
     With ``schema``, unmapped names are qualified as ``schema.name``.
+    ``double_type`` is the database's name for 64-bit floats; stores know theirs.
     """
     names = {}
     for t in FACT_INPUTS:
         default = f"{schema}.{t}" if schema else t
         names[t] = (table_names or {}).get(t, default)
-    return FACT_RACES_RESULTS_SQL.format(**names)
+    return FACT_RACES_RESULTS_SQL.format(**names, double=double_type)
 
 
 def fact_races_results(results: DataFrame, races: DataFrame, drivers: DataFrame,

@@ -19,7 +19,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitwall.sinks import paths
 from pitwall.sources.landing import dataset_entries, list_files
 from pitwall.sources.raw_files import read_dataset
 from pitwall.specs import RACING_SPECS, spec_for
@@ -27,44 +29,53 @@ from pitwall.specs import RACING_SPECS, spec_for
 log = logging.getLogger(__name__)
 
 
+# Raw bytes for each bucket of the largest bucketed table.
+BUCKET_BYTES = 256 << 20
+
+
 class DatasetClashError(ValueError):
     """Several raw entries would load the same table."""
 
 
 def ingest_dataset(spark: SparkSession, raw_path: str, entry: str, processed_dir: str,
-                   store, schema: str, specs=None, layouts: dict | None = None) -> DataFrame:
+                   store, schema: str, specs=None, layouts: dict | None = None,
+                   buckets: int | None = None) -> DataFrame:
     """Ingest the raw entry ``entry`` stored at ``raw_path``; return the written table.
 
     The dataset is ``entry`` up to its first dot and chooses the spec; an
     entry with no spec fails before anything is written.  ``layouts`` maps
     a table to the columns the store should bucket it by (see
-    :data:`pitwall.plans.fact.FACT_JOIN_LAYOUT`).
+    :data:`pitwall.plans.fact.FACT_JOIN_LAYOUT`), into ``buckets`` buckets.
     """
     dataset = entry.split(".", 1)[0]
     spec = spec_for(dataset, specs)
     target = f"{processed_dir.rstrip('/')}/{dataset}"
     read_dataset(spark, raw_path, spec).write.mode("overwrite").parquet(target)
     written = spark.read.parquet(target)
-    store.replace(written, schema, dataset, bucket_by=(layouts or {}).get(dataset))
+    store.replace(written, schema, dataset, bucket_by=(layouts or {}).get(dataset), buckets=buckets)
     return written
 
 
 def plan_raw_zone(spark: SparkSession, raw_dir: str, specs=None):
-    """Discover the raw zone: (datasets to load as (dataset, entry), datasets without spec).
+    """Discover the raw zone: (datasets to load as (dataset, entry, bytes), datasets without spec).
 
-    One listing pass yields the distinct (dataset, entry) pairs, one per
-    top-level entry, from which clashes and unknown datasets follow.
+    One listing pass yields the size of each top-level entry.  Spark's listing
+    leaves out files without content, so the names at the top level complete it:
+    a dataset of empty files is an empty dataset.
     """
     specs = RACING_SPECS if specs is None else specs
-    pairs = (dataset_entries(list_files(spark, raw_dir), "key")
-             .select("dataset", "entry").distinct().collect())
+    listing = list_files(spark, raw_dir)
+    sizes = {r["entry"]: r["size"] for r in dataset_entries(listing, "key").join(listing, "key")
+             .groupBy("entry").agg(F.sum("size").alias("size")).collect()}
+    sizes |= {name: 0 for name in paths.children(spark, raw_dir) if name[0] not in "._" and name not in sizes
+              and paths.holds_file(spark, f"{raw_dir.rstrip('/')}/{name}")}
     entries_of: dict[str, set] = {}
-    for r in pairs:
-        entries_of.setdefault(r["dataset"], set()).add(r["entry"])
+    for entry in sizes:
+        entries_of.setdefault(entry.split(".", 1)[0], set()).add(entry)
     clashes = sorted(d for d, e in entries_of.items() if d in specs and len(e) > 1)
     if clashes:
         raise DatasetClashError(f"several raw entries for datasets {clashes}")
-    to_load = sorted((d, next(iter(e))) for d, e in entries_of.items() if d in specs)
+    to_load = sorted((d, entry, sizes[entry]) for d, (entry, *_) in entries_of.items() if d in specs)
     unknown = sorted(d for d in entries_of if d not in specs)
     return to_load, unknown
 
@@ -80,10 +91,14 @@ def ingest_raw_zone(spark: SparkSession, raw_dir: str, processed_dir: str, store
     if unknown:
         log.warning("raw datasets without a spec, not ingested: %s", ", ".join(unknown))
 
+    # Tables that are joined on their buckets need the same number of them.
+    laid_out = [size for dataset, _, size in to_load if dataset in (layouts or {})]
+    buckets = max(1, -(-max(laid_out, default=0) // BUCKET_BYTES))
+
     def one(item):
-        dataset, entry = item
+        dataset, entry, _ = item
         written = ingest_dataset(spark, f"{raw_dir.rstrip('/')}/{entry}", entry, processed_dir,
-                                 store, schema, specs, layouts)
+                                 store, schema, specs, layouts, buckets)
         return dataset, written.count()
 
     # Datasets are independent; submitting their jobs together lets the

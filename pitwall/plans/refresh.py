@@ -24,4 +24,4 @@ def raw_zone_to_warehouse(spark: SparkSession, listing: DataFrame, source_root:
     land_objects(listing, source_root, lake_root, key_col)
     ingest_raw_zone(spark, f"{lake_root}/raw", f"{lake_root}/processed", store, schema,
                     layouts=FACT_JOIN_LAYOUT)
-    return materialize_named_queries(named_queries(schema), store, warehouse, warehouse_schema)
+    return materialize_named_queries(named_queries(schema, store.double_type), store, warehouse, warehouse_schema)

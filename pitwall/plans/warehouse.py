@@ -30,9 +30,10 @@ class NamedQuery:
     partitions: int | None = None
 
 
-def named_queries(schema: str) -> dict[str, NamedQuery]:
-    """The warehouse tables and their queries over the cleaned tables in ``schema``."""
-    return {"fact_races_results": NamedQuery(fact_sql(schema=schema), split_column="result_id")}
+def named_queries(schema: str, double_type: str = "DOUBLE") -> dict[str, NamedQuery]:
+    """The warehouse tables and their queries over the cleaned tables in ``schema``,
+    for a store whose name for 64-bit floats is ``double_type``."""
+    return {"fact_races_results": NamedQuery(fact_sql(schema=schema, double_type=double_type), split_column="result_id")}
 
 
 def materialize_named_queries(queries: dict[str, str | NamedQuery], source_store, warehouse,

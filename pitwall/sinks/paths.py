@@ -28,6 +28,22 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``."""
+    fs, p = _fs_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def holds_file(spark: SparkSession, path: str) -> bool:
+    """``path`` is a file or a folder with a file that isn't hidden, at any depth."""
+    fs, p = _fs_path(spark, path)
+    found = fs.listFiles(p, True)
+    while found.hasNext():
+        if found.next().getPath().getName()[0] not in "._":
+            return True
+    return False
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """A Spark write to ``path`` finished: its ``_SUCCESS`` marker exists."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

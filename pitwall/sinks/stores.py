@@ -20,10 +20,6 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 
-# Buckets per bucketed table; size so one bucket is a few hundred MB.
-DEFAULT_BUCKETS = 64
-
-
 def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -31,6 +27,7 @@ def _ident(name: str) -> str:
 class CatalogStore:
     """Tables in the Spark SQL catalog, stored as Parquet under ``root``."""
 
+    double_type = "DOUBLE"
     _catalog_lock = threading.Lock()
 
     def __init__(self, spark: SparkSession, root: str, default_schema: str = "default"):
@@ -45,12 +42,14 @@ class CatalogStore:
         return f"{self.root}/{schema or self.default_schema}/{table}"
 
     def replace(self, df: DataFrame, schema: str | None, table: str,
-                bucket_by: list[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
+                bucket_by: list[str] | None = None, buckets: int | None = None) -> None:
         """Replace ``schema.table`` with the rows of ``df`` (drop, create, insert).
 
         With ``bucket_by``, the table is stored hash-bucketed and sorted on
         those columns.  Tables bucketed alike on a join key are then joined
-        without shuffling either side; the one shuffle happens here, once.
+        without shuffling either side, if they have as many ``buckets``; the one
+        shuffle happens here, once.  By default the number follows the size of
+        the input.
         """
         schema = schema or self.default_schema
         with self._catalog_lock:
@@ -59,6 +58,7 @@ class CatalogStore:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._name(schema, table)}")
         writer = df
         if bucket_by:
+            buckets = buckets or max(1, df.rdd.getNumPartitions())
             # One file per bucket: group each bucket's rows into one task.
             writer = df.repartition(buckets, *bucket_by)
         writer = (writer.write.mode("overwrite").format("parquet")
@@ -80,20 +80,24 @@ class CatalogStore:
 # Concurrent JDBC connections per write unless the caller sets numPartitions;
 # a DataFrame with more partitions is coalesced to this many writers.
 DEFAULT_JDBC_WRITERS = 32
+# Rows that the database sends at a time; some drivers otherwise hold a whole result in memory.
+DEFAULT_FETCH_ROWS = 10_000
 
 
 class JdbcStore:
     """A relational database reached over JDBC.
 
     ``properties`` are passed to Spark's JDBC source (user, password, driver,
-    ``batchsize``, ``numPartitions``, ...).
+    ``batchsize``, ``fetchsize``, ``numPartitions``, ...).
     """
 
+    double_type = "DOUBLE PRECISION"
+
     def __init__(self, spark: SparkSession, url: str, properties: dict | None = None,
                  default_schema: str | None = None):
         self.spark = spark
         self.url = url
-        self.properties = dict(properties or {})
+        self.properties = {"fetchsize": str(DEFAULT_FETCH_ROWS), **(properties or {})}
         self.default_schema = default_schema
 
     def _name(self, schema: str | None, table: str) -> str:
@@ -101,7 +105,7 @@ class JdbcStore:
         return f"{schema}.{table}" if schema else table
 
     def replace(self, df: DataFrame, schema: str | None, table: str,
-                bucket_by: list[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
+                bucket_by: list[str] | None = None, buckets: int | None = None) -> None:
         """Drop, create and insert ``schema.table``; a failed write raises.
 
         The database lays out its own tables, so ``bucket_by`` is ignored.

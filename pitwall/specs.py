@@ -54,7 +54,7 @@ def _fields(*rows) -> tuple[Field, ...]:
 # Coordinates keep the spellings latitud/longitud/altitud; the results spec
 # names the fastest-lap key "fastesLap", and sources spell it "fastestLap".
 CIRCUITS = TableSpec(
-    "circuits", "csv", header=True, fields=_fields(
+    "circuits", "csv", header=True, options={"multiLine": "true"}, fields=_fields(
         ("circuitId", "circuit_id", "int"),
         ("circuitRef", "circuit_ref", "varchar"),
         ("name", "circuit_name", "varchar"),
@@ -67,7 +67,7 @@ CIRCUITS = TableSpec(
     ))
 
 RACES = TableSpec(
-    "races", "csv", header=True, fields=_fields(
+    "races", "csv", header=True, options={"multiLine": "true"}, fields=_fields(
         ("raceId", "race_id", "int"),
         ("year", "year", "int"),
         ("round", "round", "int"),

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.sinks import paths
 from pitwall.operators.ordinal import ordinal_from_splits, tag_splits, with_stored_ordinal
 from pitwall.sources.raw_files import read_raw_text, text_schema
 from pitwall.specs import LAP_TIMES, TableSpec
@@ -115,25 +116,38 @@ def read_published(spark: SparkSession, stream_dir: str) -> DataFrame:
     )
 
 
+def next_seq(spark: SparkSession, stream_dir: str) -> int:
+    """The number after the largest ``seq`` in the stream folder, 0 for a new stream."""
+    if not paths.exists(spark, stream_dir):
+        return 0
+    last = spark.read.schema(RECORD_SCHEMA).parquet(stream_dir).agg(F.max("seq")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def publish_lap_records(spark: SparkSession, lap_path: str, stream_dir: str,
                         first_n: int | None = None,
                         partition_key: str | Column = DEFAULT_PARTITION_KEY) -> DataFrame:
     """Publish lap rows of the CSV files at ``lap_path`` as records, in stored order.
 
     ``first_n`` keeps only the records with ordinal below it (all when the
-    table is smaller); the seq of each record is its ordinal.  Returns the
-    published records read back from the stream folder.
+    table is smaller).  The seq of each record is its ordinal plus the first
+    free number of the stream, so what is published later wins.  One publisher
+    may run at a time.  Returns the records that this call published, read
+    back from the stream folder, with their ordinals.
     """
+    first = next_seq(spark, stream_dir)
     rows = read_lap_rows(single_line_base64_session(spark), lap_path)
     if first_n is not None:
         rows = rows.where(F.col("ordinal") < F.lit(first_n))
+    rows = rows.withColumn("ordinal", F.col("ordinal") + F.lit(first))
     publish(to_records(lap_payload(rows), "ordinal", partition_key), stream_dir)
-    return read_published(spark, stream_dir)
+    return read_published(spark, stream_dir).where(F.col("ordinal") >= first).withColumn(
+        "ordinal", F.col("ordinal") - F.lit(first))
 
 
 def publish_lap_files_stream(spark: SparkSession, lap_dir: str, stream_dir: str,
                              checkpoint_dir: str, partition_key: str | Column = DEFAULT_PARTITION_KEY,
-                             files_per_batch: int | None = None, timeout_s: float = 3600.0) -> dict:
+                             files_per_batch: int | None = None, timeout_s: float | None = None) -> dict:
     """Publish lap files as they arrive in ``lap_dir``, with Structured Streaming.
 
     Every headerless CSV file that lands in the folder is read once (progress
@@ -143,7 +157,7 @@ def publish_lap_files_stream(spark: SparkSession, lap_dir: str, stream_dir: str,
     so it increases in publish order across batches.  A batch redone after
     a crash resends its records with the same numbers: copies, which
     consumers keyed on ``seq`` ignore.  Runs until the files present are
-    published.
+    published, or raises after ``timeout_s`` seconds if that is given.
     """
     session = single_line_base64_session(spark)
     rows = tag_splits(session.readStream.schema(text_schema(LAP_TIMES)).option("header", False)
@@ -158,7 +172,7 @@ def publish_lap_files_stream(spark: SparkSession, lap_dir: str, stream_dir: str,
 
     query = (rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
-    if not query.awaitTermination(timeout_s):
+    if not query.awaitTermination(timeout_s) and timeout_s is not None:
         query.stop()
         raise TimeoutError(f"lap publisher did not finish within {timeout_s} s")
     if query.exception() is not None:
