@@ -38,7 +38,8 @@ def _reversed_labels(host: Column) -> Column:
 
 
 def _key(labels: Column, path: Column) -> Column:
-    return F.concat(F.array_join(labels, "."), path).cast("binary")
+    """A host holds no slash, so one behind it keeps ``example.com`` apart from ``example.company``."""
+    return F.concat(F.array_join(labels, "."), F.lit("/"), path).cast("binary")
 
 
 def match_url_rules(urls: DataFrame, rules: DataFrame, url_col: str = "url", default: str = "allow") -> DataFrame:
@@ -57,7 +58,7 @@ def match_url_rules(urls: DataFrame, rules: DataFrame, url_col: str = "url", def
              .groupBy(F.translate("host", UPPER, LOWER).alias("host"), "path").agg(F.max("verdict").alias("verdict")))
 
     # One key for each level of a host, so that subdomains fall inside the rules of their parents.
-    distinct = pages.where("host != '' and path != ''").select("host", "path").distinct()
+    distinct = pages.where("host != ''").select("host", "path").distinct()
     labels = distinct.select("host", "path", _reversed_labels(F.col("host")).alias("labels"))
     probes = labels.select("host", "path", F.explode(F.sequence(F.lit(1), F.size("labels"))).alias("level"), "labels")
     nothing = F.lit(None).cast("struct<length:int,host_length:int,rule:string,verdict:string>")
