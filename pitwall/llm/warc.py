@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 EOL = "\r\n"
 MIN_REVISIT_BYTES = 100
+NO_ID = 2 ** 63 - 1
 
 
 def _header(name: str, value) -> list:
@@ -35,13 +36,13 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload").cast("long")})
+    rows = rows.withColumn("first", F.coalesce("id", F.lit(NO_ID)))
     heads = rows.select("id", "url", "digest", "size")
     # min() is combined before the shuffle: a payload shared by a third of all pages is one row from each task.
-    firsts = heads.groupBy("digest").agg(F.min("id").alias("first"))
-    named = firsts.where("first is not null").join(
-        rows.select("digest", F.col("id").alias("first"), "payload"), ["digest", "first"])
-    unnamed = firsts.where("first is null").select("digest").join(rows.select("digest", "payload"), "digest")
-    (named.select("digest", "payload").unionAll(unnamed).groupBy("digest").agg(F.first("payload").alias("payload"))
+    firsts = rows.groupBy("digest").agg(F.min("first").alias("first"))
+    # Keyed by digest and id, copies of one payload spread over all tasks, and no second shuffle is needed.
+    (rows.select("digest", "first", "payload").join(firsts, ["digest", "first"]).groupBy("digest", "first")
+     .agg(F.first("payload").alias("payload")).select("digest", "payload")
      .write.option("compression", "zstd").parquet(f"{folder}/payloads"))
 
     revisit = (F.col("size") >= min_revisit_bytes) & (F.col("id") > F.col("first"))
