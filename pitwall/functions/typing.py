@@ -57,25 +57,22 @@ def typed(text: Column, spec_type: str) -> Column:
     return text
 
 
+def source_text(df: DataFrame, fld) -> Column:
+    """The raw text of a spec field in ``df``, NULL if ``df`` has no such field.
+
+    Fields with alternate source keys take the declared key where present,
+    else the first alternate that is.
+    """
+    sources = [F.col(_quote(s)).cast("string") for s in (fld.source, *fld.alternates) if s in df.columns]
+    return F.coalesce(*sources) if sources else F.lit(None).cast("string")
+
+
 def conform(df: DataFrame, spec) -> DataFrame:
     """Keep the spec's columns, in order, typed and renamed, in one projection.
 
-    ``df`` holds the spec's source fields as text.  Fields with alternate
-    source keys take the declared key where present, else the first
-    alternate that is.
+    ``df`` holds the spec's source fields as text.
     """
-    present = set(df.columns)
-    cols = []
-    for fld in spec.fields:
-        sources = [s for s in (fld.source, *fld.alternates) if s in present]
-        if not sources:
-            text = F.lit(None).cast("string")
-        elif len(sources) == 1:
-            text = F.col(_quote(sources[0]))
-        else:
-            text = F.coalesce(*[F.col(_quote(s)) for s in sources])
-        cols.append(typed(text.cast("string"), fld.type).alias(fld.column))
-    return df.select(*cols)
+    return df.select(*[typed(source_text(df, f), f.type).alias(f.column) for f in spec.fields])
 
 
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:

@@ -178,3 +178,20 @@ def publish_lap_files_stream(spark: SparkSession, lap_dir: str, stream_dir: str,
     if query.exception() is not None:
         raise query.exception()
     return {"query_id": query.id}
+
+
+DELIVERED_RECORDS = "array<struct<kinesis: struct<sequenceNumber: string, partitionKey: string, data: string>>>"
+
+
+def unnest_deliveries(deliveries: DataFrame, text_col: str = "value", time_col: str = "timestamp") -> DataFrame:
+    """The records inside deliveries of a stream service, with their place in each, ready for decoding.
+
+    ``deliveries`` is any batch or streaming DataFrame with the JSON text of a
+    delivery in each row.  An empty list gives no row; a delivery without a list of
+    records fails the job.
+    """
+    records = F.coalesce(F.from_json(text_col, f"Records {DELIVERED_RECORDS}")["Records"],
+                         F.raise_error(F.lit("delivery without Records")).cast(DELIVERED_RECORDS))
+    return deliveries.select(F.col(time_col).alias("delivery"), F.posexplode(records).alias("ordinal", "record")).select(
+        "delivery", "ordinal", F.col("record.kinesis.sequenceNumber").cast("long").alias("seq"),
+        F.col("record.kinesis.partitionKey").alias("partition_key"), F.col("record.kinesis.data").alias("data"))
