@@ -5,6 +5,10 @@ from __future__ import annotations
 import numpy as np
 
 
+#: The bits below each place of a word.
+BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+
+
 class BitRank:
     """Bits with the number of ones before any place, in 1.5 bits for each bit."""
 
@@ -17,7 +21,7 @@ class BitRank:
 
     def ones(self, place: np.ndarray) -> np.ndarray:
         word = place >> 6
-        return self.before[word] + np.bitwise_count(self.words[word] & ((np.uint64(1) << (place & 63).astype(np.uint64)) - np.uint64(1)))
+        return self.before[word] + np.bitwise_count(self.words[word] & BELOW[place & 63])
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -28,7 +32,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     while True:
         later = np.concatenate([rank[step:] + 1, np.zeros(min(step, len(rank)), np.int64)])
         keys = rank * (int(rank.max()) + 2) + later
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         changes = np.diff(keys[order]) != 0
         rank[order] = np.concatenate([[0], np.cumsum(changes)])
         if changes.all():
@@ -68,20 +72,20 @@ class FMIndex:
         """Which of the patterns ``text[start:start + length]`` occur more than once, and the first place of each."""
         own = np.arange(len(starts))
         ends = starts + lengths - 1
-        last = text[ends]
-        low, high = self.smaller[last], self.smaller[last + 1]
+        # Where the suffixes that start with a pattern's last numbers begin and end.
+        found = self.smaller[text[ends] + np.array([[0], [1]])]
         done = []
         for step in range(1, int(lengths.max(initial=0)) + 1):
-            more = high - low > 1
-            own, low, high = own[more], low[more], high[more]
+            more = found[1] - found[0] > 1
+            if not more.all():
+                own, found = own[more], found[:, more]
             ready = lengths[own] == step
             if ready.any():
-                done.append((own[ready], low[ready], high[ready]))
-                own, low, high = own[~ready], low[~ready], high[~ready]
+                done.append((own[ready], *found[:, ready]))
+                own, found = own[~ready], found[:, ~ready]
             if not len(own):
                 break
-            number = text[ends[own] - step]
-            low, high = self.step(number, low), self.step(number, high)
+            found = self.step(text[ends[own] - step], found)
         if not done:
             return own[:0], own[:0]
         own, low, high = (np.concatenate(part) for part in zip(*done))
