@@ -37,9 +37,9 @@ RECORDS = [
 ]
 
 
-def expected_table():
+def expected_table(records=RECORDS):
     table = {}
-    for seq, _, data, _ in RECORDS:
+    for seq, _, data, _ in records:
         try:
             obj = json.loads(base64.b64decode(data, validate=True))
         except Exception:
@@ -109,6 +109,30 @@ def test_stream_restart_resumes_from_checkpoint(spark, workdir):
     assert rejects == {(7, "not_base64"), (9, "missing_key")}
 
 
+def test_timing_board_is_the_same_for_any_batches_and_after_a_restart(spark, workdir):
+    from pitwall.streaming.timing_board import read_timing_board, start_timing_board
+
+    # Made-up records: the best lap is corrected to a slower one, then loses its time.
+    records = RECORDS + [_lap(20, "3", "1", "2", "1"), _lap(10, "3", "1", "1", "4"), _lap(30, "3", "1", "+1", "5", drop=("milliseconds",)),
+                         _lap(25, "3", "1", "3", "2"), _lap(40, "3", "1", "x", "2"), _lap(12, "3", "1", "3", "7"),
+                         _lap(50, "3", "2", "1", "1", drop=("milliseconds",))]
+    laps, want = {}, []
+    for race, drv, lap, position, _, ms, _, seq in sorted((r for r in expected_table(records)), key=lambda r: r[-1]):
+        if lap != "x":
+            laps.setdefault((race, drv), {})[int(lap)] = (position, ms and int(ms))
+    for key, own in laps.items():
+        best = min(((ms, lap) for lap, (_, ms) in own.items() if ms is not None), default=(None, None))
+        want.append((*key, len(own), max(own), own[max(own)][0], *best))
+    for per_file in (3, len(records)):
+        src, board, ckpt = (os.path.join(workdir, f"{n}{per_file}") for n in ("stream", "board", "ckpt"))
+        half = len(records) // 2
+        for part in (records[:half], records[half:]):
+            for i in range(0, len(part), per_file):
+                _frame(spark, part[i:i + per_file]).coalesce(1).write.mode("append").parquet(src)
+            start_timing_board(spark, src, board, ckpt, files_per_batch=1, available_now=True).awaitTermination()
+        assert sorted(map(tuple, read_timing_board(spark, board).collect())) == sorted(want)
+
+
 def test_merge_latest_equals_grouping_the_union(spark):
     from pitwall.operators.latest import latest_per_key, merge_latest
     base = spark.createDataFrame([("a", 5, "x"), ("b", 7, "y"), ("c", 1, "z")], "k string, seq long, v string")
