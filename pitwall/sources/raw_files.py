@@ -36,8 +36,8 @@ def text_schema(spec: TableSpec) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-def read_raw_text(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Scan ``path`` (a file or a directory of files) as the spec's text fields."""
+def read_raw_text(spark: SparkSession, path: str | list[str], spec: TableSpec) -> DataFrame:
+    """Scan ``path`` (a file, a directory of files or a list of these) as the spec's text fields."""
     reader = spark.read.schema(text_schema(spec)).option("mode", "PERMISSIVE")
     if spec.file_type == "csv":
         # RFC 4180 quoting: a quote inside a quoted field is written twice.

@@ -14,6 +14,8 @@ partition key.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,11 +45,23 @@ def lap_payload(rows: DataFrame, spec: TableSpec = LAP_TIMES) -> DataFrame:
     return rows.withColumn("payload", F.to_json(F.struct(*fields)))
 
 
-def read_lap_rows(spark: SparkSession, path: str, spec: TableSpec = LAP_TIMES) -> DataFrame:
+def read_lap_rows(spark: SparkSession, path: str | list[str], spec: TableSpec = LAP_TIMES) -> DataFrame:
     """Lap rows of the headerless CSV files at ``path``, every field as text, with ``ordinal``."""
     return with_stored_ordinal(read_raw_text(spark, path, spec))
 
 
+def leading_files(spark: SparkSession, path: str, n: int, spec: TableSpec = LAP_TIMES) -> list[str]:
+    """Files at ``path``, from the first in stored order, that hold at least ``n`` rows, or all of them.
+
+    The number of files doubles until they hold enough, so the others are never read.
+    """
+    files = [unquote(f) for f in sorted(read_raw_text(spark, path, spec).inputFiles())]
+    take = 1
+    while take < len(files) and read_raw_text(spark, files[:take], spec).limit(n).count() < n:
+        take *= 2
+    return files[:take]
+
+
 def entity_key(spec: TableSpec = LAP_TIMES) -> Column:
     """Partition key per race and driver, ``<race>-<driver>``, from the lap row's text."""
     race, driver = spec.fields[0].source, spec.fields[1].source
@@ -130,13 +144,14 @@ def publish_lap_records(spark: SparkSession, lap_path: str, stream_dir: str,
     """Publish lap rows of the CSV files at ``lap_path`` as records, in stored order.
 
     ``first_n`` keeps only the records with ordinal below it (all when the
-    table is smaller).  The seq of each record is its ordinal plus the first
-    free number of the stream, so what is published later wins.  One publisher
-    may run at a time.  Returns the records that this call published, read
-    back from the stream folder, with their ordinals.
+    table is smaller) and reads no more files than it needs.  The seq of each
+    record is its ordinal plus the first free number of the stream, so what is
+    published later wins.  One publisher may run at a time.  Returns the records
+    that this call published, read back from the stream folder, with their ordinals.
     """
     first = next_seq(spark, stream_dir)
-    rows = read_lap_rows(single_line_base64_session(spark), lap_path)
+    source = lap_path if first_n is None else leading_files(spark, lap_path, first_n) or lap_path
+    rows = read_lap_rows(single_line_base64_session(spark), source)
     if first_n is not None:
         rows = rows.where(F.col("ordinal") < F.lit(first_n))
     rows = rows.withColumn("ordinal", F.col("ordinal") + F.lit(first))

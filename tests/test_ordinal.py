@@ -24,6 +24,18 @@ def test_ordinal_follows_file_then_line_order(spark, workdir):
     assert [m for _, m in got] == expected
 
 
+def test_publishing_the_first_rows_reads_only_the_files_that_hold_them(spark, workdir):
+    from pitwall.streaming.records import leading_files, publish_lap_records
+
+    laps = os.path.join(workdir, "laps of a season")
+    for f in range(5):
+        write_csv(os.path.join(laps, f"split_{f}.csv"), [[str(f), "1", str(i), "1", "t", "9"] for i in range(10)])
+    for n, files in ((0, 1), (10, 1), (11, 2), (21, 4), (50, 5), (99, 5)):
+        assert [p[-11:] for p in leading_files(spark, laps, n)] == [f"split_{f}.csv" for f in range(files)]
+        got = publish_lap_records(spark, laps, os.path.join(workdir, f"stream{n}"), first_n=n)
+        assert sorted(r.ordinal for r in got.collect()) == list(range(min(n, 50)))
+
+
 def test_streaming_publisher_numbers_records_in_publish_order(spark, workdir):
     import json
 
