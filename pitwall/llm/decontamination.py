@@ -1,10 +1,11 @@
 """Passages of training documents that repeat the items of a benchmark.
 
-Runs of five words that an item shares with a document are seeds.  Only the rarer
-half of an item's runs counts, by the number of times they occur in the whole
-corpus, so that stock phrases don't start a comparison.  Around the seeds,
-Smith-Waterman alignment compares the item with the document's passage word by
-word and so scores copies with words changed, left out or added as well.
+Runs of five words that an item shares with a document are seeds.  Around every
+seed, Smith-Waterman alignment compares the item with the document's passage word
+by word and so scores copies with words changed, left out or added as well.  An
+alignment can't score more than the number of the item's words that the passage
+holds at all, so passages that share only a stock phrase are mostly ruled out by
+that count, without loss.
 
 The benchmark is a given set of queries: it is taken in blocks of bounded size,
 and each block is held against all documents.
@@ -57,20 +58,6 @@ class Seeds:
         order = np.argsort(codes, kind="stable")
         self.codes, self.owners = codes[order], owners[order]
 
-    def keep_rare(self, codes: np.ndarray, counts: np.ndarray) -> None:
-        """Keep each item's runs that are no more frequent than its median run; ``codes`` are sorted."""
-        frequency = np.zeros(len(self.codes), np.int64)
-        if len(codes):
-            place = np.minimum(np.searchsorted(codes, self.codes), len(codes) - 1)
-            frequency = np.where(codes[place] == self.codes, counts[place], 0)
-        order = np.lexsort((frequency, self.owners))
-        first = np.searchsorted(self.owners[order], np.arange(len(self.items)))
-        sizes = np.bincount(self.owners, minlength=len(self.items))
-        median = np.zeros(len(self.items), np.int64)
-        median[sizes > 0] = frequency[order][(first + (sizes - 1) // 2)[sizes > 0]]
-        rare = frequency <= median[self.owners]
-        self.codes, self.owners = self.codes[rare], self.owners[rare]
-
     def hits(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``runs`` and the items that share them, one row for each pair."""
         low, high = np.searchsorted(self.codes, runs), np.searchsorted(self.codes, runs, "right")
@@ -90,6 +77,9 @@ class Seeds:
             for group in np.split(own, np.flatnonzero(np.diff(own) > 2 * len(item)) + 1):
                 start = max(0, group[0] - 2 * len(item))
                 passage = words[start:group[-1] + 2 * len(item)]
+                possible = np.isin(item, passage).sum()
+                if possible <= best[0] or possible < min_score * len(item):
+                    continue
                 score, end = align(item, passage)
                 if score > best[0]:
                     back = align(item[::-1], passage[:end][::-1])[1]
@@ -104,8 +94,9 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_score: floa
     """doc_id, item_id, score, first_word and last_word for each document and item that it repeats.
 
     The score is the alignment's share of the item's length, 1 for an exact copy.
-    Items with fewer than five words, and null texts, match nothing.  A repeated
-    row of either table is compared like any other; a null id is returned as null.
+    Copies that keep no five words in a row aren't found.  Items with fewer than
+    five words, and null texts, match nothing.  A repeated row of either table is
+    compared like any other; a null id is returned as null.
     """
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
     items = benchmark.select(benchmark[item_col].cast("long").alias("item_id"), benchmark[item_text_col].alias("text"))
@@ -115,25 +106,6 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_score: floa
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         seeds = Seeds(own["item_id"].to_pylist(), [text_codes(t) for t in own["text"].to_pylist()])
-        shared = context.broadcast(np.unique(seeds.codes))
-
-        def count(batches):
-            codes = shared.value
-            counts = np.zeros(len(codes) + 1, np.int64)
-            for batch in batches:
-                for text in batch.column("text").to_pylist():
-                    runs = sequence_codes(text_codes(text), SEED_WORDS)
-                    place = np.searchsorted(codes, runs)
-                    place[codes[np.minimum(place, len(codes) - 1)] != runs] = len(codes)
-                    np.add.at(counts, place[place < len(codes)], 1)
-            seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(codes[seen].view(np.int64)), pa.array(counts[seen])], names=["code", "n"])
-
-        if len(seeds.codes):
-            counted = rows.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-            codes = counted["code"].to_numpy().view(np.uint64)
-            order = np.argsort(codes)
-            seeds.keep_rare(codes[order], counted["n"].to_numpy()[order])
         found.append(rows.mapInArrow(_search(context.broadcast(seeds), min_score),
                                      "doc_id long, item_id long, score double, first_word long, last_word long"))
     out = found[0]

@@ -131,6 +131,19 @@ def test_benchmark_copies(spark):
     assert sorted((r.doc_id, r.item_id, r.first_word, r.last_word) for r in got.collect()) == [(1, 0, 500, 539), (2, 1, 1, 39)]
 
 
+def test_benchmark_copies_with_many_words_changed(spark):
+    pick = random.Random(10)
+    items = {step: [f"item{step}", *pick.choices(WORDS, k=39)] for step in (6, 7, 8, 9)}
+    rows = [(step, " ".join("new" if i % step == step - 1 else w for i, w in enumerate(t))) for step, t in items.items()]
+    # A stock phrase, and the passage quoted in part before its edited copy, hide nothing.
+    rows += [(20, " ".join(items[6][:5])), (21, " ".join([*items[7][4:12], *["gap"] * 200, rows[1][1]]))]
+    got = decontamination.find_benchmark_copies(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(step, " ".join(t)) for step, t in items.items()], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.score) for r in got.collect()) == [
+        (6, 6, 0.7), (7, 7, 0.75), (8, 8, 0.775), (9, 9, 0.8), (21, 7, 0.75)]
+
+
 def test_quality_on_held_out_documents(spark):
     pick = random.Random(2)
     good = lambda: " ".join(pick.choices(["the", "of", "and", "to", *WORDS[:40]], k=120)) + "."
