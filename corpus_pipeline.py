@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontamination, passages, quality, simhash
-from pitwall.llm.queries import encode_documents
+from pitwall.llm import bpe, decontamination, passages, quality, simhash
+from pitwall.llm.queries import tokenizer_path
 from pitwall.llm.tables import stored
 
 
@@ -42,8 +42,10 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of what is left, with digests of the ids and of the text decoded from them."""
-    return encode_documents(docs)
+    """Token ids of what is left (little-endian, 4 bytes each), with digests of the ids and of the text decoded from them."""
+    return bpe.encode_and_decode(docs, tokenizer_path()).select(
+        "doc_id", "n_tokens", "ids", F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -19,7 +19,8 @@ URL_RULES = """
       ('net', '/fr/', 'block') AS rules(host, path, verdict)"""
 
 
-def _tokenizer() -> str:
+def tokenizer_path() -> str:
+    """The vocabulary that all jobs use."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -30,7 +31,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token files and return where each one stands in them."""
     folder = shared_folder(spark, "token-files")
-    token_files.write_token_files(_table(spark, tables_dir, "documents"), folder, _tokenizer())
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), folder, tokenizer_path())
     return token_files.read_token_files(spark, folder)
 
 
@@ -40,18 +41,13 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_rules.match_url_rules(pages, spark.sql(URL_RULES)).select("page_id", "host", "path", "rule", "verdict")
 
 
-def encode_documents(docs: DataFrame) -> DataFrame:
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    return bpe.encode_and_decode(docs, _tokenizer()).select(
+    return bpe.encode_and_decode(_table(spark, tables_dir, "documents"), tokenizer_path()).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
-def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The digests for all documents."""
-    return encode_documents(_table(spark, tables_dir, "documents"))
-
-
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page and describe the records read back."""
     folder = shared_folder(spark, "web-archive")
