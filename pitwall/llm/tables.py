@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -31,6 +32,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with a column ``key``: a number that no other row has, in the order of the ids.
+
+    Ids that are complete and unique serve as they are.  Otherwise the rows are
+    numbered and stored: rows with the same id in an order given by their texts,
+    rows without id last.
+    """
+    ids = docs.select(F.col(id_col).cast("long").alias("id"))
+    if not ids.groupBy("id").count().agg(F.expr("bool_or(id is null or count > 1)")).first()[0]:
+        return docs.withColumn(key, F.col(id_col).cast("long"))
+    # The last two columns also spread the rows of one id over many tasks.
+    order = [F.col(id_col).cast("long").asc_nulls_last(), F.xxhash64(text_col), F.col(key)]
+    numbered = docs.withColumn(key, F.monotonically_increasing_id()).orderBy(*order)
+    return stored(numbered.withColumn(key, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def per_batch(convert: Callable[[pa.RecordBatch], dict[str, object]], schema: pa.Schema
               ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A ``mapInArrow`` function that turns each batch into columns of ``schema``."""
