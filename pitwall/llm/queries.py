@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import bpe, decontamination, licenses, passages, quality, simhash, token_files, url_rules, vectors, warc
+from pitwall.llm import (bpe, decontamination, licenses, passages, quality, simhash, suffix_levels, token_files, url_rules,
+                         vectors, warc)
 from pitwall.llm.tables import shared_folder
 
 URL_RULES = """
@@ -96,3 +97,9 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return passages.remove_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of every document occur elsewhere too, in how many runs, and the digest of what stays."""
+    return suffix_levels.remove_repeated_strings(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
