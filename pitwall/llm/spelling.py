@@ -64,7 +64,9 @@ def _compare_blocks(batches):
     for table in whole_groups(batches, "tile"):
         tiles, numbers, blocks, within, longest, by_suffix = (
             table[c].to_numpy() for c in ("tile", "number", "block", "within", "longest", "by_suffix"))
-        words = np.array(table["word"].to_pylist(), dtype=np.str_)
+        words = table["word"].to_pylist()
+        # A group for longer words may hold shorter ones only: leave room for one more character.
+        words = np.array(words, dtype=f"U{max(map(len, words)) + 1}")
         codes = words.view(np.uint32).reshape(len(words), -1)
         sizes = np.char.str_len(words)
         starts = np.flatnonzero(np.r_[True, tiles[1:] != tiles[:-1]])

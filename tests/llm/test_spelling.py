@@ -43,6 +43,12 @@ def test_equals_comparing_all_pairs(spark, words, block, monkeypatch):
     assert len(got) == len(set(got)) and set(got) == plain(words, 3, 1, 3)
 
 
+def test_words_that_are_alone_among_longer_ones(spark):
+    """Both words are also compared as candidates for a word with one more letter."""
+    got = spelling.spelling_variants(spark.createDataFrame([("abcdef",), ("abcdeg",)], "word string"), 6, 1).collect()
+    assert sorted(tuple(r) for r in got) == [("abcdef", None, "abcdef", 1, 1, None), ("abcdeg", None, "abcdeg", 1, 1, None)]
+
+
 def test_words_of_odd_texts(spark):
     texts = ["Ab-cÉ1de", None, "", "123", "É×x  ÿ"]
     got = spelling.words_of(spark.createDataFrame([(t, i, "a clash") for i, t in enumerate(texts)], "text string, doc_id int, word string"))
