@@ -24,6 +24,40 @@ def test_ordinal_follows_file_then_line_order(spark, workdir):
     assert [m for _, m in got] == expected
 
 
+def test_every_row_is_published_once_when_files_arrive_between_runs(spark, workdir):
+    import shutil
+
+    from pitwall.streaming.records import publish_lap_records
+
+    laps, spare = os.path.join(workdir, "laps"), os.path.join(workdir, "spare.csv")
+    for f in range(2):
+        write_csv(os.path.join(laps, f"split_{f}.csv"), [[str(f), "1", str(i), "1", "t", "9"] for i in range(100)])
+    write_csv(spare, [["2", "1", str(i), "1", "t", "9"] for i in range(100)])
+    first = publish_lap_records(spark, laps, os.path.join(workdir, "stream1"))
+    assert sorted(r.ordinal for r in first.collect()) == list(range(200))
+    shutil.copy(spare, os.path.join(laps, "split_2.csv"))  # lands without Spark taking part
+    again = publish_lap_records(spark, laps, os.path.join(workdir, "stream2"))
+    assert sorted(r.ordinal for r in again.collect()) == list(range(300))
+
+
+def test_numbers_do_not_depend_on_how_later_jobs_would_split_the_files(spark, workdir):
+    rows = [[str(f), "1", str(i), "1", "t", str(i)] for f in range(2) for i in range(30_000)]
+    for f in range(2):
+        write_csv(os.path.join(workdir, f"split_{f}.csv"), rows[f * 30_000:(f + 1) * 30_000])
+    settings = {"spark.sql.files.openCostInBytes": "1024", "spark.sql.leafNodeDefaultParallelism": "4"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        numbered = with_stored_ordinal(read_raw_text(spark, workdir, LAP_TIMES))
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "12")
+        got = sorted((r.ordinal, r.milliseconds) for r in numbered.collect())
+    finally:
+        for key, value in old.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert got == [(i, r[5]) for i, r in enumerate(rows)]
+
+
 def test_publishing_the_first_rows_reads_only_the_files_that_hold_them(spark, workdir):
     from pitwall.streaming.records import leading_files, publish_lap_records
 
