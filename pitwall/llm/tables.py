@@ -1,35 +1,13 @@
-"""Tables that cut the lineage of long jobs, kept in the cluster's shared checkpoint folder."""
+"""Unique keys for the rows of a table, and tables that cut the lineage of long jobs."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.sinks.scratch import shared_folder, stored
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new path under the folder named by ``spark.checkpoint.dir``.
-
-    Only a session without that setting (a local one, as in tests) gets a
-    folder of its own.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="pitwall-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/pitwall-llm/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back: computed once, safe from lost executors."""
-    path = shared_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["shared_folder", "stored", "with_row_keys"]
 
 
 def with_row_keys(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -46,16 +24,3 @@ def with_row_keys(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: s
     order = [F.col(id_col).cast("long").asc_nulls_last(), F.xxhash64(text_col), F.col(key)]
     numbered = docs.withColumn(key, F.monotonically_increasing_id()).orderBy(*order)
     return stored(numbered.withColumn(key, F.monotonically_increasing_id()), "numbered-rows")
-
-
-def per_batch(convert: Callable[[pa.RecordBatch], dict[str, object]], schema: pa.Schema
-              ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A ``mapInArrow`` function that turns each batch into columns of ``schema``."""
-    def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                columns = convert(batch)
-                yield pa.RecordBatch.from_arrays(
-                    [c if isinstance(c := columns[f.name], (pa.Array, pa.ChunkedArray)) and c.type == f.type
-                     else pa.array(c, f.type) for f in schema], schema=schema)
-    return run
