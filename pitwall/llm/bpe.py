@@ -5,7 +5,9 @@ hold a space only as its first character.  So a single space between two
 characters that aren't white space always starts a new word: the encodings on
 both sides are independent there.  These are the *sure boundaries*.
 
-``PieceEncoder`` remembers the ids of the pieces between sure boundaries.
+``PieceEncoder`` remembers the ids of the pieces between sure boundaries.  A new piece
+that is one word goes straight to the library's merge model, without the steps that
+find words and track places.
 ``ChunkEncoder`` works on larger units: a rolling hash cuts texts into chunks at
 places that depend on the content alone, so documents that share passages share
 chunks, and each chunk is encoded once.  A chunk's cut may split a word.  Each
@@ -15,6 +17,7 @@ first one behind it, where the result agrees exactly with both neighbours.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 
-MEMO_PIECES = 1_000_000
+MEMO_PIECES = 500_000
 MEMO_CHUNK_BYTES = 48_000_000
 GROUP_CHARS = 2_000_000
 CHUNK_BITS = 9
@@ -46,18 +49,67 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+def plain_bytes() -> list[str]:
+    """The character for each byte: printable Latin-1 bytes stand for themselves, the others, in order, are U+0100 and on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in plain else next(others)) for b in range(256)]
+
+
+def finds_words_by_letters(tokenizer: Tokenizer) -> bool:
+    """A run of letters with the space before it is one word for this tokenizer, whatever follows."""
+    settings = json.loads(tokenizer.to_str())
+    steps = settings["pre_tokenizer"] or {}
+    return (steps.get("type") == "ByteLevel" and steps.get("use_regex", True) and not steps["add_prefix_space"]
+            and settings["normalizer"] is None and not any(t["content"].isalpha() for t in settings["added_tokens"]))
+
+
 class PieceEncoder:
     """Encodes texts to little-endian ids, 2 bytes each if the vocabulary allows, else 4."""
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        size = self.tokenizer.get_vocab_size()
+        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.by_letters = finds_words_by_letters(self.tokenizer)
+        self.merge = self.tokenizer.model.tokenize
+        self.id_bytes = [i.to_bytes(self.dtype.itemsize, "little") for i in range(size)]
+        self.letters = dict(enumerate(plain_bytes()))
+        self.marks: dict[str, bytes] = {"": b""}
+        # Pieces in use move from the older half to the newer one; the rest goes with the older half.
         self.memo: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _mark(self, text: str) -> bytes:
+        """Ids of a line break or of the stops after a word."""
+        if text not in self.marks:
+            self.marks[text] = self._encode([text])[0]
+        return self.marks[text]
+
+    def _learn(self, new: set[str]) -> None:
+        memo, older, others = self.memo, self.older, []
+        for piece in new:
+            if piece in older:
+                memo[piece] = older[piece]
+                continue
+            known = piece.rstrip(",.")
+            stop, start, word = piece[len(known):], "", " " + known
+            if piece[:1] in "\r\n":  # no space before it
+                start, word = known[:1].strip("\r"), known[1:]
+            if not (self.by_letters and word.strip(" ").isalpha()):
+                others.append(piece)
+                continue
+            ids = memo.get(known) or older.get(known)
+            if ids is None:
+                text = word if word.isascii() else word.encode().decode("latin-1")
+                ids = self._mark(start) + b"".join([self.id_bytes[t.id] for t in self.merge(text.translate(self.letters))])
+            memo[piece] = ids + self._mark(stop)
+        memo.update(zip(others, self._encode([p[1:] if p[:1] == "\r" else p if p[:1] == "\n" else " " + p for p in others])))
+
     def _pieces(self, text: str) -> list[str]:
         """The text cut before its sure boundaries; a piece is known by its text without the leading
         space, unless it starts with a line break or opens the text."""
@@ -79,12 +131,14 @@ class PieceEncoder:
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         split = [self._pieces(t) for t in texts]
-        memo = self.memo
-        if len(memo) > MEMO_PIECES:
-            memo.clear()
-        new = list({p for pieces in split for p in pieces if p not in memo})
-        memo.update(zip(new, self._encode([p[1:] if p[:1] == "\r" else p if p[:1] == "\n" else " " + p for p in new])))
-        return [b"".join(map(memo.__getitem__, pieces)) for pieces in split]
+        if len(self.memo) > MEMO_PIECES:
+            self.memo, self.older = {}, self.memo
+        new: set[str] = set()
+        for pieces in split:
+            new.update(pieces)
+        new -= self.memo.keys()
+        self._learn(new)
+        return [b"".join(map(self.memo.__getitem__, pieces)) for pieces in split]
 
 
 def chunk_ends(data: bytes) -> list[int]:
@@ -160,11 +214,8 @@ class ChunkEncoder:
 
 
 def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
-    """The bytes of each token.  A byte-level vocabulary writes printable Latin-1 bytes as themselves
-    and the others, in order, as the characters from U+0100 on; added tokens are plain text."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(plain)]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    """The bytes of each token; added tokens are plain text."""
+    byte_of = {character: byte for byte, character in enumerate(plain_bytes())}
     added = tokenizer.get_added_tokens_decoder()
     size = max(tokenizer.get_vocab().values()) + 1
     tokens = [tokenizer.id_to_token(i) or "" for i in range(size)]
