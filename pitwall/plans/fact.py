@@ -84,17 +84,33 @@ def fact_sql(table_names: dict[str, str] | None = None, schema: str | None = Non
     return FACT_RACES_RESULTS_SQL.format(**names, double=double_type)
 
 
+# The columns of each input that the fact table depends on.
+FACT_SOURCE_COLUMNS = {
+    "results": ["result_id", "race_id", "driver_id", "constructor_id", "position", "laps", "fastest_lap_speed"],
+    "races": ["race_id", "year", "circuit_id"],
+    "drivers": ["driver_id"],
+    "constructors": ["constructor_id", "name"],
+    "circuits": ["circuit_id"],
+    "qualifying": ["race_id", "driver_id", "position"],
+}
+
+
 def fact_races_results(results: DataFrame, races: DataFrame, drivers: DataFrame,
                        constructors: DataFrame, circuits: DataFrame,
-                       qualifying: DataFrame) -> DataFrame:
-    """Build the fact table from the six cleaned tables (DataFrame form of the SQL)."""
-    r = results.select("result_id", "race_id", "driver_id", "constructor_id",
-                       "position", "laps", "fastest_lap_speed")
-    ra = races.select("race_id", "year", "circuit_id")
-    d = drivers.select("driver_id")
-    c = constructors.select("constructor_id", F.col("name").alias("constructor_name"))
-    ci = circuits.select("circuit_id")
-    q = qualifying.select("race_id", "driver_id", F.col("position").alias("q_position"))
+                       qualifying: DataFrame, weight: str | None = None) -> DataFrame:
+    """Build the fact table from the six cleaned tables (DataFrame form of the SQL).
+
+    If every input has a column ``weight``, the number of times that a row counts,
+    the fact rows get one as well: the product of the weights that they come from.
+    """
+    def pruned(table, name):
+        own = [] if weight is None else [F.col(weight).alias(f"_{name}_{weight}")]
+        return table.select(*FACT_SOURCE_COLUMNS[name], *own)
+
+    r, ra, d, ci = (pruned(t, n) for t, n in (
+        (results, "results"), (races, "races"), (drivers, "drivers"), (circuits, "circuits")))
+    c = pruned(constructors, "constructors").withColumnRenamed("name", "constructor_name")
+    q = pruned(qualifying, "qualifying").withColumnRenamed("position", "q_position")
 
     joined = (r.join(ra, "race_id")
               .join(ci, "circuit_id")
@@ -110,4 +126,5 @@ def fact_races_results(results: DataFrame, races: DataFrame, drivers: DataFrame,
         outcome.has_won(pos).alias("has_won"),
         outcome.has_abandoned(pos).alias("has_abandoned"),
         outcome.has_finished(pos).alias("has_finished"),
+        *([] if weight is None else [F.expr("*".join(f"_{n}_{weight}" for n in FACT_INPUTS)).alias(weight)]),
     )
