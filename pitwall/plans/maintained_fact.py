@@ -15,6 +15,7 @@ batches into ``<log>/upto=<n>``, which readers take instead of them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 from pitwall.functions.typing import spark_type
 from pitwall.plans.fact import FACT_COLUMNS, FACT_INPUTS, FACT_SOURCE_COLUMNS, fact_races_results
 from pitwall.sinks import paths
+from pitwall.sinks.scratch import stored
 from pitwall.specs import RACING_SPECS
 
 WEIGHT = "weight"
@@ -60,10 +62,22 @@ class MaintainedFact:
 
     def _log(self, log: str, schema: T.StructType, base: int | None, batches: list[int]) -> DataFrame:
         folders = ([] if base is None else [f"upto={base}"]) + [f"batch={b}" for b in batches]
+        held = paths.child_dirs(self.spark, f"{self.path}/{log}")
+        folders = [f for f in folders if f in held]  # a batch has no folder for a table that it doesn't name
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{log}/{f}" for f in folders])
 
+    def _write_changes(self, table: str, changes: DataFrame, batch: int) -> DataFrame | None:
+        """The batch's weighted rows of ``table``, stored; None if they cancel out."""
+        rows = [changes.where(f"{side} is not null").select(
+            *[F.col(side)[c].alias(c) for c in FACT_SOURCE_COLUMNS[table]], F.lit(weight).cast("long").alias(WEIGHT))
+            for side, weight in (("before", -1), ("after", 1))]
+        path = f"{self.path}/changes/{table}/batch={batch}"
+        summed(rows[0].unionAll(rows[1])).write.mode("overwrite").parquet(path)
+        written = self.spark.read.schema(source_schema(table)).parquet(path)
+        return None if written.isEmpty() else written
+
     def apply(self, changes: dict[str, DataFrame], batch: int) -> None:
         """Apply a batch: for each table named, rows with the structs ``before`` and ``after``.
 
@@ -76,28 +90,21 @@ class MaintainedFact:
             return
         if done and batch < done[-1]:
             raise ValueError(f"batch {batch} comes after batch {done[-1]}")
-        before, delta, after = {}, {}, {}
-        for table in FACT_INPUTS:
-            log, schema = f"changes/{table}", source_schema(table)
-            before[table] = after[table] = self._log(log, schema, base, done)
-            rows = self.spark.createDataFrame([], schema)
-            if table in changes:
-                sides = [changes[table].where(f"{side} is not null").select(
-                    *[F.col(side)[c].alias(c) for c in FACT_SOURCE_COLUMNS[table]], F.lit(weight).cast("long").alias(WEIGHT))
-                    for side, weight in (("before", -1), ("after", 1))]
-                rows = summed(sides[0].unionAll(sides[1]))
-            rows.write.mode("overwrite").parquet(f"{self.path}/{log}/batch={batch}")
-            if table in changes:
-                written = self.spark.read.schema(schema).parquet(f"{self.path}/{log}/batch={batch}")
-                if not written.isEmpty():
-                    delta[table], after[table] = written, before[table].unionAll(written)
-
-        parts = []
-        for table in delta:
+        before = {t: self._log(f"changes/{t}", source_schema(t), base, done) for t in FACT_INPUTS}
+        with ThreadPoolExecutor(len(FACT_INPUTS)) as pool:
+            written = dict(zip(changes, pool.map(lambda t: self._write_changes(t, changes[t], batch), changes)))
+        delta = {t: rows for t, rows in written.items() if rows is not None}
+        after = {t: before[t].unionAll(delta[t]) if t in delta else before[t] for t in FACT_INPUTS}
+
+        def fact_changes(table: str) -> DataFrame:
             place = FACT_INPUTS.index(table)
-            parts.append(fact_races_results(**{
+            return stored(fact_races_results(**{
                 name: delta[name] if name == table else after[name] if i < place else before[name]
-                for i, name in enumerate(FACT_INPUTS)}, weight=WEIGHT))
+                for i, name in enumerate(FACT_INPUTS)}, weight=WEIGHT), "fact-changes")
+
+        # Six small jobs side by side are planned and run much faster than one of thirty joins.
+        with ThreadPoolExecutor(len(FACT_INPUTS)) as pool:
+            parts = list(pool.map(fact_changes, delta))
         fact = summed(reduce(DataFrame.unionAll, parts)) if parts else self.spark.createDataFrame([], FACT_SCHEMA)
         fact.write.mode("overwrite").parquet(f"{self.path}/fact/batch={batch}")
         self.spark.range(0).write.mode("overwrite").parquet(f"{self.path}/done/batch={batch}")
