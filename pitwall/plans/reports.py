@@ -40,8 +40,8 @@ def season_standings(results: DataFrame, races: DataFrame) -> DataFrame:
             .withColumn("points", F.col("points").cast("double")))
 
 
-def race_stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Length and pace of every stint of a driver in a race.
+def laps_with_stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Every lap once, with its stint in the driver's race.
 
     A pit stop ends a stint with the lap it is made on.  Laps and stops meet in one
     shuffle by race and driver, which also serves to drop copies and to aggregate.
@@ -52,7 +52,12 @@ def race_stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
               .repartition("race_id", "driver_id").distinct())
     before = Window.partitionBy("race_id", "driver_id").orderBy("lap", "stop").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (events.withColumn("stint", (F.sum("stop").over(before) + 1).cast("int")).where("stop = 0")
+    return events.withColumn("stint", (F.sum("stop").over(before) + 1).cast("int")).where("stop = 0")
+
+
+def race_stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Length and pace of every stint of a driver in a race."""
+    return (laps_with_stints(lap_times, pit_stops)
             .groupBy("race_id", "driver_id", "stint")
             .agg(F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.count("*").alias("laps"),
                  F.avg("milliseconds").alias("avg_ms"), F.min("milliseconds").alias("best_ms")))
