@@ -120,10 +120,11 @@ def _cut_segments(window: int):
             columns = [batch.column(c) for c in ("doc_id", "mark", "text", "anchors", "common")]
             order = np.argsort(columns[0].to_numpy(), kind="stable").tolist()
             for doc_id, mark, text, own, common in ([c[i].as_py() for c in columns] for i in order):
-                codes = word_codes(_words(text))
-                short, known = codes.astype("<u4"), np.zeros(len(codes) + 1, bool)
+                plain = _words(text)
+                codes = word_codes(plain)
+                known = np.zeros(len(codes) + 1, bool)
                 for key, first, n in sorted(zip(*(a.tolist() for a in _candidates(codes, own, common, window))), key=lambda s: s[1]):
-                    words = short[first:first + n + window - 1].tobytes()
+                    words = b" ".join(plain[first:first + n + window - 1])
                     if seen.setdefault((key, words), (doc_id, first)) == (doc_id, first):
                         out.append((key, doc_id, mark, first, n, words))
                     else:
@@ -151,9 +152,10 @@ def _search_shards(window: int):
                 continue
             doc_id, mark, first, n = (table[c].to_numpy() for c in names)
             sizes = n + window - 1
-            words = np.frombuffer(b"".join(w + b"\0\0\0\0" for w in table["words"].to_pylist()), "<u4")
             stops = np.cumsum(sizes + 1) - 1
-            numbers = np.unique(words, return_inverse=True)[1].astype(np.int64) + 1
+            # One line break, which no word holds, closes each segment.
+            words = b" \n ".join(table["words"].to_pylist()).split(b" ") + [b"\n"]
+            numbers = np.unique(word_codes(words), return_inverse=True)[1].astype(np.int64) + 1
             numbers[stops] = 0
             row = np.repeat(np.arange(len(n)), n)
             offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -185,8 +187,7 @@ def _search_shards(window: int):
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with n_words, n_removed and kept_text, the words that stay joined by single spaces.
 
-    Words are split at space and the bytes 09 to 0D, and compared as they are, by
-    32 bits of a hash.  A null text counts as empty.  Rows without id keep all
+    Words are split at space and the bytes 09 to 0D, and compared as they are.  A null text counts as empty.  Rows without id keep all
     their words and take no part.  Rows that repeat an id are documents at the same
     place: neither is earlier than the other.  Columns that bear one of the three
     names are replaced.

@@ -165,3 +165,11 @@ def test_empty_tables(spark, tokenizer_path, tmp_path):
                passages.remove_repeated_passages(empty), simhash.simhash_groups(empty), licenses.scan_licenses(empty),
                decontamination.find_benchmark_copies(empty, items), quality.score_quality(empty, quality.train_quality_model(empty))):
         assert df.count() == 0
+
+
+def test_words_that_share_half_their_hash_are_different(spark):
+    """The lower 32 bits of the hashes of these two made-up ids are equal."""
+    around = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*around[:30], word, *around[30:]])) for i, word in enumerate(["id45158", "id75823"])]
+    got = by_id(passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert (got[1].n_removed, got[1].kept_text) == (60, "id75823")
