@@ -18,6 +18,9 @@ be the earliest.
 
 from __future__ import annotations
 
+import itertools
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
@@ -153,10 +156,11 @@ def _search_shards(window: int):
             doc_id, mark, first, n = (table[c].to_numpy() for c in names)
             sizes = n + window - 1
             stops = np.cumsum(sizes + 1) - 1
-            # One line break, which no word holds, closes each segment.
-            words = b" \n ".join(table["words"].to_pylist()).split(b" ") + [b"\n"]
-            numbers = np.unique(word_codes(words), return_inverse=True)[1].astype(np.int64) + 1
-            numbers[stops] = 0
+            # A line break, which no word holds, closes each segment; every other word gets a number of its own.
+            number_of = defaultdict(itertools.count().__next__)
+            number_of[b"\n"]
+            words = b" \n ".join([*table["words"].to_pylist(), b""]).split(b" ")[:-1]
+            numbers = np.fromiter(map(number_of.__getitem__, words), np.int64, len(words))
             row = np.repeat(np.arange(len(n)), n)
             offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             starts = (stops - sizes)[row] + offset
