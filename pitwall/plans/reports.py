@@ -26,7 +26,8 @@ def season_standings(results: DataFrame, races: DataFrame) -> DataFrame:
     rank.  Competitors equal in points and wins share a rank.
     """
     # The text of a 32-bit float is the decimal that it was read from.
-    points = F.coalesce(F.col("points").cast("string").cast("decimal(28,10)"), F.lit(0))
+    # 21 digits before the point and 11 behind it leave room for sums of a million seasons.
+    points = F.coalesce(F.col("points").cast("string").cast("decimal(32,11)"), F.lit(0))
     scored = (results.select("result_id", "race_id", "driver_id", "constructor_id", "position", "points")
               .dropDuplicates(["result_id"])
               .join(races.where("year is not null").select("race_id", "year"), "race_id")

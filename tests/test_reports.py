@@ -91,3 +91,12 @@ def test_deliveries_give_their_records_in_order(spark):
     assert rows(unnest_deliveries(texts), "ordinal", "seq", "data") == [(0, 7, "not base64"), (1, 7, "not base64"), (2, 9, "not base64")]
     with pytest.raises(PySparkException, match="delivery without Records"):
         unnest_deliveries(texts.selectExpr("timestamp", "'{}' as value")).collect()
+
+
+def test_points_of_any_size_add_up(spark):
+    """Made-up points at both ends of what a season table has to hold."""
+    results = spark.createDataFrame([(1, 1, 7, 1, 1, 1e20), (2, 1, 8, 2, 2, 1e-11), (3, 1, 8, 2, 3, 1e-11)],
+                                    "result_id int, race_id int, driver_id int, constructor_id int, position int, points float")
+    races = spark.createDataFrame([(1, 2020)], "race_id int, year int")
+    got = {r.competitor_id: r.points for r in reports.season_standings(results, races).where("kind = 'driver'").collect()}
+    assert got == {7: 1e20, 8: 2e-11}
