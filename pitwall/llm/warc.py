@@ -9,12 +9,16 @@ against its digest.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EOL = "\r\n"
 MIN_REVISIT_BYTES = 100
 NO_ID = 2 ** 63 - 1
+#: How WARC 1.1 marks a revisit whose payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _header(name: str, value) -> list:
@@ -30,7 +34,7 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     smallest id is a ``response`` and the others ``revisit`` it; shorter ones are
     all responses.  Rows that repeat the smallest id are responses as well, and
     so is a row without id.  A line break in a URL is written as ``%0D`` or
-    ``%0A``, so that it can't end the header.
+    ``%0A``, so that it can't end the header.  All records bear the time of this call as their date.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
@@ -47,15 +51,17 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
 
     revisit = (F.col("size") >= min_revisit_bytes) & (F.col("id") > F.col("first"))
     url = F.replace(F.replace(F.coalesce("url", F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     header = F.concat(
         F.lit(f"WARC/1.1{EOL}"),
         *_header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         *_header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")),
                                             F.lit(">"))),
+        *_header("WARC-Date", F.lit(now)),
         *_header("WARC-Target-URI", url),
         *_header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         F.when(revisit, F.concat(*_header("WARC-Refers-To", F.concat(
-            F.lit("<urn:page:"), F.col("first").cast("string"), F.lit(">"))))).otherwise(""),
+            F.lit("<urn:page:"), F.col("first").cast("string"), F.lit(">"))), *_header("WARC-Profile", F.lit(SAME_PAYLOAD)))).otherwise(""),
         *_header("Content-Length", F.when(revisit, F.lit("0")).otherwise(F.col("size").cast("string"))),
         F.lit(EOL))
     (heads.join(firsts, "digest").select(header.alias("header"), "digest")

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 
@@ -63,3 +64,15 @@ def test_near_vectors(spark):
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, None)], "a long, b long")
     assert dict(map(tuple, connected_components(links).collect())) == {i: 0 for i in range(41)} | {100: 100, 101: 100}
+
+
+def test_records_have_the_fields_that_the_format_requires(spark, tmp_path):
+    """Each header holds the mandatory fields, and a revisit says what it has in common with the other record."""
+    pages = spark.createDataFrame([(1, "http://a.example/", "x" * 200), (2, "http://b.example/", "x" * 200)], "page_id long, url string, html string")
+    warc.write_archive(pages, f"{tmp_path}/archive")
+    for row in warc.read_archive(spark, f"{tmp_path}/archive").collect():
+        first, *lines = row.header.split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines if line)
+        assert first == "WARC/1.1" and {"WARC-Record-ID", "WARC-Date", "WARC-Type", "Content-Length"} <= fields.keys()
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+        assert ("WARC-Profile" in fields) == (row.record_type == "revisit") == (row.page_id == 2)
