@@ -1,6 +1,6 @@
-"""Lap-by-lap analysis of races: gaps to the leader, overtakes and changes of pace.
+"""Lap-by-lap analysis of races: gaps to the leader, overtakes, changes of pace and lap records.
 
-All three shuffle the laps once, by race.  A race has as many laps as its drivers
+The first three shuffle the laps once, by race; lap records shuffle one lap of each race.  A race has as many laps as its drivers
 drive, which bounds what meets in one task.  The functions take cleaned tables; the jobs at the
 end read raw tables stored as ``<tables_dir>/raw_<dataset>.parquet``.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.typing import conform
 from pitwall.plans.reports import laps_with_stints
-from pitwall.specs import LAP_TIMES, PIT_STOPS
+from pitwall.specs import LAP_TIMES, PIT_STOPS, RACES
 
 
 def gap_to_leader(lap_times: DataFrame) -> DataFrame:
@@ -138,6 +138,25 @@ def stint_pace_breaks(lap_times: DataFrame, pit_stops: DataFrame, penalty: int =
     return laps.groupBy("race_id").applyInArrow(cut, PACE_RUNS)
 
 
+def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
+    """Every race day on which a circuit's lap record fell: the lap, its gain and how long it stood.
+
+    A circuit's first day counts; equalling a record doesn't.  Of equally fast laps the
+    one with the smallest race, driver and lap stands.  Laps without time or number, and
+    races without circuit or date, are left out.
+    """
+    fastest = lap_times.where("lap is not null and milliseconds is not null").groupBy("race_id").agg(
+        F.min(F.struct("milliseconds", "race_id", "driver_id", "lap")).alias("best"))
+    days = (fastest.join(races.where("circuit_id is not null and race_date is not null").select("race_id", "circuit_id", "race_date"), "race_id")
+            .groupBy("circuit_id", "race_date").agg(F.min("best").alias("best")))
+    by_date = Window.partitionBy("circuit_id").orderBy("race_date")
+    before = F.min("best.milliseconds").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    return (days.withColumn("before", before).where("before is null or best.milliseconds < before").select(
+        "circuit_id", "race_date", F.col("best.milliseconds").alias("record_ms"), "best.race_id", "best.driver_id", "best.lap",
+        (F.col("before") - F.col("best.milliseconds")).alias("gain_ms"),
+        F.date_diff(F.lead("race_date").over(by_date), "race_date").alias("days_stood")))
+
+
 def _laps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform(spark.read.parquet(f"{tables_dir}/raw_lap_times.parquet"), LAP_TIMES)
 
@@ -155,3 +174,8 @@ def overtakes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pace_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every driver's pace changed within a stint."""
     return stint_pace_breaks(_laps(spark, tables_dir), conform(spark.read.parquet(f"{tables_dir}/raw_pit_stops.parquet"), PIT_STOPS))
+
+
+def lap_records_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the lap record of every circuit fell."""
+    return circuit_lap_records(_laps(spark, tables_dir), conform(spark.read.parquet(f"{tables_dir}/raw_races.parquet"), RACES))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.latest import latest_per_key
 from pitwall.streaming.decode import DEFAULT_KEYS, decode_records, keyed_rows, with_key_check
+from pitwall.streaming.keyed_table import KeyedTable
+from pitwall.streaming.records import LAP_FIELDS
 
 LAP_VALUES = ("position", "time", "milliseconds")
 
@@ -51,6 +55,18 @@ def reconcile_laps(streamed: DataFrame, loaded: DataFrame, out_dir: str) -> Data
     return streamed.sparkSession.read.parquet(f"{out_dir}/races")
 
 
+def add_missing_laps(table: KeyedTable, loaded: DataFrame) -> None:
+    """Complete ``table`` with the laps of ``loaded`` that it has no row for.
+
+    Added rows have no seq, so any record that the stream delivers later replaces them.
+    Rows that are there stay as they are; a second run adds nothing.
+    """
+    laps = loaded.select(*[F.col(c).cast("string").alias(c) for c in LAP_FIELDS]).dropna(subset=table.keys)
+    missing = laps.join(table.read().select(*table.keys), table.keys, "left_anti").withColumns(
+        {"extra": F.create_map().cast("map<string,string>"), "seq": F.lit(None).cast("long")})
+    table.write_batch(missing, f"backfill-{uuid.uuid4().hex}", 0)
+
+
 def current_laps(records: DataFrame) -> DataFrame:
     """The newest accepted record of each lap."""
     return latest_per_key(keyed_rows(with_key_check(decode_records(records))), list(DEFAULT_KEYS), "seq")

@@ -189,3 +189,26 @@ def test_continuous_stream_applies_files_as_they_arrive(spark, workdir):
         query.stop()
     assert len(applied) >= 2
     assert _norm(read_lap_table(spark, table).collect()) == expected_table()
+
+
+def test_missing_laps_are_added_once_and_replaced_by_later_records(spark, workdir):
+    from pitwall.streaming.history import add_missing_laps
+
+    def rows(*laps):
+        return spark.createDataFrame([(*lap[:6], {}, lap[6]) for lap in laps], KeyedTable(spark, "").schema)
+
+    table = KeyedTable(spark, workdir)
+    table.write_batch(rows(("1", "7", "1", None, "t", "90", 5)), "stream", 0)
+    loaded = spark.createDataFrame([(1, 7, "1", "3", "u", "91"), (1, 7, "2", "\\N", None, "92"), (1, 7, "2", "\\N", None, "92"),
+                                    (1, 7, "01", "2", "t", "93"), (1, 7, None, "2", "t", "93")],
+                                   "race_id long, driver_id long, lap string, position string, time string, milliseconds string")
+    expected = {("1", "7", "1", None, "t", "90", 5), ("1", "7", "2", "\\N", None, "92", None), ("1", "7", "01", "2", "t", "93", None)}
+    for again in range(3):
+        add_missing_laps(table, loaded)
+        got = [(*r[:6], r.seq) for r in table.read().collect()]
+        assert len(got) == 3 and set(got) == expected and all(r.extra == {} for r in table.read().collect())
+        if again:
+            table.compact()
+    table.write_batch(rows(("1", "7", "2", None, None, "95", 0)), "stream", 1)
+    assert {(*r[:6], r.seq) for r in table.read().collect()} == expected - {("1", "7", "2", "\\N", None, "92", None)} | {
+        ("1", "7", "2", None, None, "95", 0)}

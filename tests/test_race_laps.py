@@ -1,12 +1,13 @@
 """Gaps, overtakes and pace breaks against plain versions, over made-up races with odd rows."""
 
+import datetime
 import random
 from collections import defaultdict
 from itertools import combinations
 
 import pytest
 
-from pitwall.plans.race_laps import cheapest_runs, gap_to_leader, lap_overtakes, stint_pace_breaks
+from pitwall.plans.race_laps import cheapest_runs, circuit_lap_records, gap_to_leader, lap_overtakes, stint_pace_breaks
 
 LAPS = "race_id int, driver_id int, lap int, position int, time string, milliseconds int"
 
@@ -75,6 +76,27 @@ def test_pace_breaks_within_stints(spark):
         (1, 7, 1, 4, 12, 12, 1, 90_000.0), (1, 7, 2, 1, 13, 14, 2, 90_000.0)]
 
 
+def test_lap_records_equal_going_through_the_days(spark, laps):
+    day = lambda n: datetime.date(2020, 1, 1) + datetime.timedelta(n)
+    races = [(1, 1, day(0)), (2, 1, day(9)), (3, 1, day(9)), (4, 2, day(4)), (5, None, day(1)), (6, 1, None)]
+    # Two faster laps on one later day, and one that only equals the record.
+    laps = laps + [(3, 2, 30, 1, "t", 80), (2, 9, 30, 1, "t", 80), (7, 1, 1, 1, "t", 1), (8, 4, 2, 1, "t", 80), (9, 4, 2, 1, "t", 70)]
+    races += [(8, 1, day(20)), (9, 1, day(31))]
+    expected = []
+    for circuit in (1, 2):
+        record = None
+        for date in sorted({d for _, c, d in races if c == circuit and d}):
+            ids = {r for r, c, d in races if c == circuit and d == date}
+            best = min((ms, race, driver, lap) for race, driver, lap, _, _, ms in laps if race in ids and ms and lap is not None)
+            if record is None or best[0] < record[0]:
+                if record:
+                    expected[-1][-1] = (date - expected[-1][1]).days
+                expected.append([circuit, date, *best, record and record[0] - best[0], None])
+                record = best
+    got = circuit_lap_records(spark.createDataFrame(laps, LAPS), spark.createDataFrame(races, "race_id int, circuit_id int, race_date date"))
+    assert sorted(map(list, got.collect()), key=repr) == sorted(expected, key=repr) and len(expected) == 4
+
+
 def test_empty_tables(spark):
     laps = spark.createDataFrame([], LAPS)
     assert [job.count() for job in (gap_to_leader(laps), lap_overtakes(laps), stint_pace_breaks(laps, laps))] == [0, 0, 0]
