@@ -127,7 +127,7 @@ def test_benchmark_copies(spark):
     rows = [(0, clean), (1, f"{clean} {' '.join(items[0])}. {clean}"), (2, " ".join(edited)), (3, None), (4, " ".join(items[2][:12]))]
     got = decontamination.find_benchmark_copies(
         spark.createDataFrame(rows, "doc_id long, text string"),
-        spark.createDataFrame([*((i, " ".join(t)) for i, t in enumerate(items)), (9, None), (10, "too short")], "item_id long, text string"))
+        spark.createDataFrame([*((i, " ".join(t)) for i, t in enumerate(items)), (9, None), (10, "not quoted")], "item_id long, text string"))
     assert sorted((r.doc_id, r.item_id, r.first_word, r.last_word) for r in got.collect()) == [(1, 0, 500, 539), (2, 1, 1, 39)]
 
 
@@ -144,6 +144,33 @@ def test_benchmark_copies_with_many_words_changed(spark):
         (6, 6, 0.7), (7, 7, 0.75), (8, 8, 0.775), (9, 9, 0.8), (21, 7, 0.75)]
 
 
+def plain_score(item, text):
+    """Smith-Waterman, cell by cell."""
+    best, row = 0, [0] * (len(text) + 1)
+    for word in item:
+        last, row = row, [0]
+        for j, other in enumerate(text, 1):
+            row.append(max(0, last[j - 1] + (1 if word == other else -1), last[j] - 1, row[j - 1] - 1))
+        best = max(best, *row)
+    return best
+
+
+def test_benchmark_copies_equal_aligning_all_pairs(spark):
+    pick = random.Random(11)
+    items = [pick.choices(WORDS[:60], k=n) for n in (1, 2, 3, 4, 5, 6, 7, 9, 10, 11, 12, 14, 15, 20, 21, 40, 40, 59)]
+    items.append(items[-2][:20] + items[3] * 2)
+    rows = [[w if i % 5 else "new" for i, w in enumerate(item)] for item in items]
+    for item in items * 8:
+        chance = pick.choice([0.05, 0.1, 0.2, 0.3])
+        copy = [w for word in item for w in pick.choice([[], ["x"], [word, "y"], [word, "y"]] if pick.random() < chance else [[word]])]
+        rows.append(pick.choices(WORDS[:60], k=pick.randint(0, 30)) + copy + pick.choices(WORDS[:60], k=pick.randint(0, 30)))
+    got = decontamination.find_benchmark_copies(*(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(table)], f"{key} long, text string")
+                                                  for table, key in ((rows, "doc_id"), (items, "item_id"))))
+    scores = {(d, i): plain_score(item, text) / len(item) for d, text in enumerate(rows) if text for i, item in enumerate(items)}
+    expected = {pair: s for pair, s in scores.items() if s >= (0.6 if len(items[pair[1]]) >= 5 else 1)}
+    assert {(r.doc_id, r.item_id): r.score for r in got.collect()} == expected
+
+
 def test_quality_on_held_out_documents(spark):
     pick = random.Random(2)
     good = lambda: " ".join(pick.choices(["the", "of", "and", "to", *WORDS[:40]], k=120)) + "."
