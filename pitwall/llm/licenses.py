@@ -67,6 +67,31 @@ GENERAL = (("all-rights-reserved", "all rights reserved", "reserved", 2, 0.7), (
            ("copyright", "(?:copyright|copr)(?: c| ©)? (?:19|20)\\d\\d", "copyright", 1, 0.5),
            ("no-commercial-use", "(?:not for|no) commercial use", "commercial", 2, 0.7))
 
+#: Sentences by which licence texts are known that needn't name the licence.
+BODIES = (
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("isc", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "neither the names? of (?:\\S+ ){1,15}may be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "all advertising materials mentioning features or use of this software must display"),
+    ("gpl", "free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "free software you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
+    ("agpl", "free software you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("apache", "you may not use this file except in compliance with the license"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license"),
+    ("bsl", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "everyone is permitted to copy and distribute verbatim or modified copies of this license document"),
+    ("postgresql", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("openssl", "this product includes software developed by the openssl project"),
+    ("cc0", "the person who associated a work with this deed has dedicated the work to the public domain"),
+)
+
+#: Licences whose version is often written in the same word, as in GPLv2.
+JOINED = ("gpl", "lgpl", "agpl", "gfdl", "mpl", "epl", "cddl", "eupl", "osl", "afl")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -86,6 +111,11 @@ def signature_rules() -> dict[bytes, list[Rule]]:
     rules = [Rule("notice", label, max(phrase.split(), key=len).encode(), compiled(phrase), 5, 1.0, True)
              for phrase, label in NOTICES.items()]
     rules += [Rule("general", label, word.encode(), compiled(text), priority, weight) for label, text, word, priority, weight in GENERAL]
+    rules += [Rule("body", label, max(filter(str.isalpha, text.split()), key=len).encode(), compiled(text), 3, 0.9) for label, text in BODIES]
+    for label in JOINED:
+        for version in LICENSES[label][1].split("|"):
+            number, *rest = version.split()
+            rules += [Rule("joined", label, word.encode(), compiled(" ".join([word, *rest])), 2, 0.8) for word in (f"{label}v{number}", label + number)]
     for label, (names, versions) in LICENSES.items():
         for name in names.split("|"):
             for kind, text, priority, weight in KINDS:

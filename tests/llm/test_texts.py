@@ -144,6 +144,21 @@ def test_benchmark_copies_with_many_words_changed(spark):
         (6, 6, 0.7), (7, 7, 0.75), (8, 8, 0.775), (9, 9, 0.8), (21, 7, 0.75)]
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation", {"mit"}),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.", {"isc"}),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that", {"bsd"}),
+    ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+     "from this software without specific prior written permission.", {"bsd-3-clause"}),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", {"gpl"}),
+    ("You may not use this file except in compliance with the License.", {"apache"}),
+    ("GPLv2", {"gpl"}), ("(LGPLv2.1+)", {"lgpl"}), ("AGPL3", {"agpl"}), ("MPLv2.0", {"mpl"}),
+    ("Permission is granted to leave. This software is free of charge in both forms. A gplv9 is unknown.", set()),
+])
+def test_licence_texts_and_joined_versions(text, labels):
+    assert {rule.label for rule, _, _ in licenses.find_licenses(text)[1]} == labels
+
+
 def plain_score(item, text):
     """Smith-Waterman, cell by cell."""
     best, row = 0, [0] * (len(text) + 1)
