@@ -18,6 +18,8 @@ from pitwall.llm.queries import tokenizer_path
 from pitwall.llm.tables import stored, with_row_keys
 
 KEY = "_row_key"
+#: Shorter passages are stock phrases too often to drop a document for them.
+MIN_COPY_WORDS = 5
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,9 +48,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that repeat an item of the benchmark."""
+    """Drop documents with a passage of five words or more that repeats an item of the benchmark."""
     keyed = with_row_keys(docs, KEY)
     copies = decontamination.find_benchmark_copies(keyed, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_col=KEY)
+    copies = copies.where(F.col("last_word") - F.col("first_word") >= MIN_COPY_WORDS - 1)
     return keyed.join(copies.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_anti").select(*docs.columns)
 
 
