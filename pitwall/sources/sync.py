@@ -30,6 +30,8 @@ PART_BYTES = 64 << 20
 #: A task copies about this much; opening an object counts as much as copying OPEN_COST bytes.
 TASK_BYTES, OPEN_COST = 256 << 20, 1 << 20
 MAX_TASKS = 20_000
+#: Objects are landed in rounds of about this much, since parts take disk until their round ends.
+ROUND_BYTES, MAX_ROUNDS = 2 << 30, 16
 LEDGER = "source_key string, etag string, bytes long, run long"
 
 
@@ -161,6 +163,15 @@ def sync_objects(listing: DataFrame, source_root: str, lake_root: str, part_byte
             F.col("begun"), "resumed").otherwise("new").alias("action")), "sync-plan")
 
     stale = objects.where("action != 'kept'")
+    rounds = min(MAX_ROUNDS, 1 + (stale.agg(F.sum("size")).first()[0] or 0) // ROUND_BYTES)
+    for turn in range(rounds):
+        _land(stale.where(F.pmod(F.xxhash64("source_key"), F.lit(rounds)) == turn), source, lake, part_bytes, prefix)
+    return objects.select("source_key", F.concat(F.lit(prefix), "source_key").alias("target_key"), F.col("size").alias("bytes"), "action")
+
+
+def _land(stale: DataFrame, source: str, lake: str, part_bytes: int, prefix: str) -> None:
+    """Copy the missing parts of ``stale`` objects, join them, enter them in the ledger and delete what was copied."""
+    spark = stale.sparkSession
     parts = stale.select("source_key", "size", "etag", F.explode(F.expr(f"sequence(0L, greatest(size - 1, 0) div {part_bytes})")).alias("part")).select(
         "source_key", "etag", "part", (F.col("part") * part_bytes).alias("start"),
         F.least(F.lit(part_bytes), F.col("size") - F.col("part") * part_bytes).alias("length"))
@@ -174,4 +185,3 @@ def sync_objects(listing: DataFrame, source_root: str, lake_root: str, part_byte
         stale.repartition(tasks).mapInArrow(_assemble(lake, prefix, part_bytes, run), LEDGER).write.parquet(f"{lake}/_sync/ledger/run={run}")
         copied.join(stale, "source_key").select("source_key", "etag", "part").mapInArrow(_clear(lake), "part long").write.format(
             "noop").mode("overwrite").save()
-    return objects.select("source_key", F.concat(F.lit(prefix), "source_key").alias("target_key"), F.col("size").alias("bytes"), "action")

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from pitwall.sources import sync
 from pitwall.sources.sync import ledger, part_folder, sync_objects
 
 OBJECTS = {"big.csv": b"0123456789" * 1000, "laps/a 1.csv": b"x", "laps/.keep": b"", "laps/": None, "é.json": b"abcde" * 7}
@@ -79,3 +80,12 @@ def test_a_broken_run_is_resumed_without_its_finished_parts(spark, workdir, buck
 
 def test_empty_listing(spark, workdir, bucket):
     assert sync_objects(bucket({}), f"{workdir}/bucket", f"{workdir}/lake").count() == 0
+
+
+def test_rounds_bound_the_disk_that_parts_take(spark, workdir, bucket, monkeypatch):
+    monkeypatch.setattr(sync, "ROUND_BYTES", 3000)
+    args = f"{workdir}/bucket", f"{workdir}/lake", 999
+    assert set(actions(sync_objects(bucket(OBJECTS), *args)).values()) == {"new"}
+    assert landed(workdir, OBJECTS)
+    assert len(os.listdir(f"{workdir}/lake/_sync/ledger")) > 1
+    assert set(actions(sync_objects(bucket(OBJECTS), *args)).values()) == {"kept"}
