@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.typing import conform
+from pitwall.operators.dealing import dealt_by
 from pitwall.plans.reports import laps_with_stints
 from pitwall.specs import LAP_TIMES, PIT_STOPS, RACES
 
@@ -27,7 +28,7 @@ def gap_to_leader(lap_times: DataFrame) -> DataFrame:
     leader is who has completed the highest lap by then, on equal laps who did so
     first, then the smaller id.  gap_ms is the time since the lap was first completed.
     """
-    laps = lap_times.where("lap >= 1").select("race_id", "driver_id", "lap", "milliseconds").repartition("race_id").distinct()
+    laps = dealt_by(lap_times.where("lap >= 1").select("race_id", "driver_id", "lap", "milliseconds"), ["race_id"], lap_times.count()).distinct()
     so_far = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     timed = laps.select("race_id", "driver_id", "lap", F.sum("milliseconds").over(so_far).alias("race_ms"),
                         F.count("milliseconds").over(so_far).alias("known")).where("known = lap")
