@@ -76,7 +76,7 @@ def lap_overtakes(lap_times: DataFrame) -> DataFrame:
     """
     laps = lap_times.where("lap is not null and position is not null").select("race_id", "driver_id", "lap", "position")
     own = Window.partitionBy("race_id", "driver_id").orderBy("lap")
-    moves = laps.repartition("race_id").distinct().withColumns(
+    moves = dealt_by(laps, ["race_id"], lap_times.count()).distinct().withColumns(
         {"last_lap": F.lag("lap").over(own), "before": F.lag("position").over(own)}).where("last_lap = lap - 1").drop("last_lap")
 
     def count(race: pa.Table) -> pa.Table:
