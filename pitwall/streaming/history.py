@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.dealing import dealt_by
 from pitwall.operators.latest import latest_per_key
 from pitwall.streaming.decode import DEFAULT_KEYS, decode_records, keyed_rows, with_key_check
 from pitwall.streaming.keyed_table import KeyedTable
@@ -33,9 +34,12 @@ def compare_laps(streamed: DataFrame, loaded: DataFrame) -> DataFrame:
 
     All values are compared as text; NULL equals only NULL.
     """
+    rows = loaded.count()
+
     def side(table, name):
         values = F.struct(*[F.col(c).cast("string").alias(c) for c in LAP_VALUES])
-        return table.select(*[F.col(k).cast("string").alias(k) for k in DEFAULT_KEYS], values.alias(name))
+        # Both sides are dealt alike, so that the join needs no other shuffle.
+        return dealt_by(table.select(*[F.col(k).cast("string").alias(k) for k in DEFAULT_KEYS], values.alias(name)), list(DEFAULT_KEYS), rows)
 
     status = (F.when(F.col("batch").isNull(), "stream_only").when(F.col("stream").isNull(), "batch_only")
               .when(F.col("stream").eqNullSafe(F.col("batch")), "same").otherwise("changed"))
