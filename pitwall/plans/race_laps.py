@@ -1,7 +1,8 @@
 """Lap-by-lap analysis of races: gaps to the leader, overtakes, changes of pace and lap records.
 
-The first three shuffle the laps once, by race; lap records shuffle one lap of each race.  A race has as many laps as its drivers
-drive, which bounds what meets in one task.  The functions take cleaned tables; the jobs at the
+Gaps and overtakes shuffle the laps once, by race; changes of pace shuffle them by driver, then by
+stint; lap records shuffle one lap of each race.  A race has as many laps as its drivers drive, which
+bounds what meets in one task.  The functions take cleaned tables; the jobs at the
 end read raw tables stored as ``<tables_dir>/raw_<dataset>.parquet``.
 """
 
@@ -111,7 +112,51 @@ def cheapest_runs(values: list[int], penalty: int) -> list[int]:
     return list(best[-1][2])
 
 
+def cut_stints(times: np.ndarray, firsts: np.ndarray, penalty: int) -> np.ndarray:
+    """First places of the cheapest runs (see :func:`cheapest_runs`) of all stints, in order.
+
+    ``firsts`` holds the place in ``times`` where each stint begins.  All stints take the next
+    lap together, in floating point.  Stints in which two cuts cost the same, but for
+    rounding, are cut again with whole numbers.
+    """
+    lengths = np.diff(np.r_[firsts, len(times)])
+    values = times.astype(np.int64) - np.repeat(times[firsts], lengths)  # small numbers round less
+    if float(np.square(values, dtype=np.float64).sum()) * len(values) > 2.0 ** 62:
+        doubtful = np.ones(len(firsts), bool)  # sums would overflow
+    else:
+        # Each stint has a slot before its first lap and one after every lap.
+        slots = firsts + np.arange(len(firsts))
+        sums, squares = (np.cumsum(np.insert(v, firsts, 0)) for v in (values, values * values))
+        spread = (squares[slots + lengths] - squares[slots]).astype(np.float64)
+        rounding = 1e-14 * lengths * (spread + float(penalty) * lengths)
+        best, last = np.zeros(len(sums)), np.zeros(len(sums), np.int64)
+        doubtful = np.zeros(len(firsts), bool)
+        longest_first = np.argsort(-lengths, kind="stable")
+        running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max() + 1), side="right")
+        for end in range(1, lengths.max() + 1):
+            stints = longest_first[:running[end]]
+            starts = slots[stints, None] + np.arange(end)
+            ends = slots[stints] + end
+            total = (sums[ends, None] - sums[starts]).astype(np.float64)
+            costs = best[starts] + (squares[ends, None] - squares[starts]) - total * total / np.arange(end, 0, -1)
+            least = costs.min(axis=1)
+            doubtful[stints] |= (costs <= (least + rounding[stints])[:, None]).sum(axis=1) > 1
+            best[ends], last[ends] = least + penalty, costs.argmin(axis=1)
+    begins = np.zeros(len(times), bool)
+    stints = np.flatnonzero(~doubtful)
+    place = lengths[stints]
+    while len(stints):
+        place = last[slots[stints] + place]
+        begins[firsts[stints] + place] = True
+        stints, place = stints[place > 0], place[place > 0]
+    for stint in np.flatnonzero(doubtful):
+        first = firsts[stint]
+        begins[first + np.array(cheapest_runs(times[first:first + lengths[stint]].tolist(), penalty))] = True
+    return np.flatnonzero(begins)
+
+
 PACE_PENALTY = 10_000_000
+LAPS_CUT_TOGETHER = 50_000
 PACE_RUNS = "race_id int, driver_id int, stint int, run int, first_lap int, last_lap int, laps long, avg_ms double"
 
 
@@ -120,23 +165,25 @@ def stint_pace_breaks(lap_times: DataFrame, pit_stops: DataFrame, penalty: int =
 
     Laps without a time are left out.  A larger ``penalty`` gives fewer runs.
     """
-    laps = laps_with_stints(lap_times, pit_stops).where("milliseconds is not null").select(
-        "race_id", "driver_id", "stint", "lap", "milliseconds")
-
-    def cut(race: pa.Table) -> pa.Table:
-        race = race.sort_by([(c, "ascending") for c in ("driver_id", "stint", "lap")])
-        driver, stint, lap, times = (race[c].to_numpy() for c in ("driver_id", "stint", "lap", "milliseconds"))
-        edges = np.flatnonzero(np.r_[True, (driver[1:] != driver[:-1]) | (stint[1:] != stint[:-1]), True])
-        rows = []
-        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            runs = [start + i for i in cheapest_runs(times[start:end].tolist(), penalty)] + [end]
-            rows += [(race["race_id"][0].as_py(), int(driver[a]), int(stint[a]), n, int(lap[a]), int(lap[b - 1]), b - a, float(times[a:b].mean()))
-                     for n, (a, b) in enumerate(zip(runs, runs[1:]), 1)]
+    timed = lap_times.select("race_id", "driver_id", "lap", "milliseconds")
+    laps = laps_with_stints(timed, pit_stops).where("milliseconds is not null").drop("stop")
+
+    def cut(stints: pa.Table) -> pa.Table:
+        stints = stints.sort_by([(c, "ascending") for c in ("race_id", "driver_id", "stint", "lap")])
+        race, driver, stint, lap, times = (stints[c].to_numpy() for c in ("race_id", "driver_id", "stint", "lap", "milliseconds"))
+        firsts = np.flatnonzero(np.r_[True, (race[1:] != race[:-1]) | (driver[1:] != driver[:-1]) | (stint[1:] != stint[:-1])])
+        runs = cut_stints(times, firsts, penalty)
+        lasts = np.r_[runs[1:], len(times)] - 1
+        sizes = lasts - runs + 1
+        number = np.arange(len(runs)) - np.searchsorted(runs, firsts)[np.searchsorted(firsts, runs, side="right") - 1] + 1
+        columns = [race[runs], driver[runs], stint[runs], number, lap[runs], lap[lasts], sizes, np.add.reduceat(times, runs) / sizes]
         names = [c.split()[0] for c in PACE_RUNS.split(", ")]
         types = [pa.int32()] * 6 + [pa.int64(), pa.float64()]
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+        return pa.Table.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, types)], names=names)
 
-    return laps.groupBy("race_id").applyInArrow(cut, PACE_RUNS)
+    # Many stints are cut together, as many as make a group of bounded size.
+    groups = lap_times.count() // LAPS_CUT_TOGETHER + 1
+    return laps.groupBy(F.pmod(F.xxhash64("race_id", "driver_id", "stint"), F.lit(groups))).applyInArrow(cut, PACE_RUNS)
 
 
 def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:

@@ -42,12 +42,12 @@ def season_standings(results: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def laps_with_stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Every lap once, with its stint in the driver's race.
+    """Every lap once, with its stint in the driver's race; all columns of ``lap_times`` stay.
 
     A pit stop ends a stint with the lap it is made on.  Laps and stops meet in one
     shuffle by race and driver, which also serves to drop copies and to aggregate.
     """
-    laps = lap_times.select("race_id", "driver_id", "lap", F.lit(0).alias("stop"), "position", "time", "milliseconds")
+    laps = lap_times.withColumn("stop", F.lit(0))
     stops = pit_stops.select("race_id", "driver_id", "lap", F.lit(1).alias("stop"))
     events = (laps.unionByName(stops, allowMissingColumns=True).where("lap is not null")
               .repartition("race_id", "driver_id").distinct())

@@ -5,9 +5,11 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from pitwall.plans.race_laps import cheapest_runs, circuit_lap_records, gap_to_leader, lap_overtakes, stint_pace_breaks
+from pitwall.plans.race_laps import (cheapest_runs, circuit_lap_records, cut_stints, gap_to_leader, lap_overtakes,
+                                       stint_pace_breaks)
 
 LAPS = "race_id int, driver_id int, lap int, position int, time string, milliseconds int"
 
@@ -67,6 +69,17 @@ def test_cheapest_runs_equal_trying_every_cut():
         assert cheapest_runs(values, 9) == min(tried)[2]
 
 
+def test_stints_cut_together_as_one_by_one():
+    pick = np.random.default_rng(5)
+    # Few different times make many cuts cost the same; the largest would overflow.
+    for most, penalty in [(4, 2), (30, 0), (5_000, 10_000_000), (10**7, 10_000_000), (10**10, 50)] * 5:
+        lengths = pick.integers(1, 25, 12)
+        firsts = np.cumsum(lengths) - lengths
+        times = 80_000 + pick.integers(0, most, lengths.sum())
+        assert cut_stints(times, firsts, penalty).tolist() == [
+            first + run for first, n in zip(firsts, lengths) for run in cheapest_runs(times[first:first + n].tolist(), penalty)]
+
+
 def test_pace_breaks_within_stints(spark):
     times = [90_000] * 5 + [95_000] * 4 + [None] + [120_000] + [90_000] * 3
     laps = spark.createDataFrame([(1, 7, i, 1, "t", ms) for i, ms in enumerate(times, 1)], LAPS)
