@@ -23,20 +23,25 @@ from pitwall.specs import RESULTS
 #: Steps that the search remembers.
 MEMORY = 5
 MAX_STEPS = 500
+#: Up to this many drivers are sent to all tasks in each step.  More would pass through the session every time.
+MAX_BROADCAST_DRIVERS = 10_000
 
 
-def _with_slopes(places: DataFrame, drivers: DataFrame) -> DataFrame:
-    """``drivers`` with the loss of their results and its slope along their scaled log strength ``x``."""
+def _with_slopes(places: DataFrame, drivers: DataFrame, join: str) -> DataFrame:
+    """``drivers`` with the loss of their results and its slope along their scaled log strength ``x``.
+
+    ``join`` is the hint for both joins.
+    """
     # Both frames take in drivers who share a place.
     not_ahead = Window.partitionBy("race_id").orderBy(F.desc("position"))
     not_behind = Window.partitionBy("race_id").orderBy("position")
-    sums = (places.join(drivers.select("driver_id", (F.col("x") / F.col("scale")).alias("log")), "driver_id")
+    sums = (places.join(drivers.select("driver_id", (F.col("x") / F.col("scale")).alias("log")).hint(join), "driver_id")
             .withColumn("group", F.sum(F.exp("log")).over(not_ahead))
             .withColumn("expected", F.exp("log") * F.sum(1 / F.col("group")).over(not_behind))
             .groupBy("driver_id").agg(F.sum(F.log("group") - F.col("log")).alias("loss"),
                                       F.sum(F.col("expected") - 1).alias("excess")))
     log = F.col("x") / F.col("scale")
-    return drivers.join(sums, "driver_id").withColumns(
+    return drivers.join(sums.hint(join), "driver_id").withColumns(
         {"loss": F.col("loss") + log * log / 2, "slope": (F.col("excess") + log) / F.col("scale")}).drop("excess")
 
 
@@ -78,11 +83,14 @@ def driver_strength(results: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     its best value, but for rounding: the pull towards 1 makes the slope's length a bound on that.
     """
     places = (results.where("position is not null").select("result_id", "race_id", "driver_id", "position")
-              .dropDuplicates(["result_id"]).repartition("race_id").persist())
+              .dropDuplicates(["result_id"]))
+    many = results.select("driver_id").distinct().count() > MAX_BROADCAST_DRIVERS
+    join = "shuffle_hash" if many else "broadcast"
+    places = places.repartition("driver_id" if many else "race_id").persist()
     none = F.array().cast("array<double>")
     start = places.groupBy("driver_id").agg(F.count("*").alias("results")).withColumns(
         {"scale": F.sqrt(F.col("results") + 1), "x": F.lit(0.0), "steps": none, "turns": none})
-    drivers, kept = stored(_with_slopes(places, stored(start, "strength")), "strength"), 0
+    drivers, kept = stored(_with_slopes(places, stored(start, "strength"), join), "strength"), 0
     loss, slope, products = _measure(drivers, kept)
     for _ in range(MAX_STEPS):
         if slope <= tolerance + 1e-15 * loss:
@@ -93,7 +101,7 @@ def driver_strength(results: DataFrame, tolerance: float = 1e-8) -> DataFrame:
         while True:
             step = sum(v * float(w * length) for v, w in zip(vectors, weights))
             moved = drivers.withColumn("step", step).withColumns({"x": F.col("x") + F.col("step"), "last_slope": F.col("slope")})
-            tried = _with_slopes(places, moved.drop("loss", "slope")).select(
+            tried = _with_slopes(places, moved.drop("loss", "slope"), join).select(
                 "driver_id", "results", "scale", "x", "loss", "slope",
                 F.slice(F.concat(F.array("step"), "steps"), 1, MEMORY).alias("steps"),
                 F.slice(F.concat(F.array(F.col("slope") - F.col("last_slope")), "turns"), 1, MEMORY).alias("turns"))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from pitwall.plans import strength
 from pitwall.plans.strength import driver_strength
 
 RESULTS = "result_id int, race_id int, driver_id int, position int"
@@ -46,5 +47,23 @@ def test_strengths_equal_a_plain_solver(spark):
     assert abs(np.prod([r.strength for r in got.values()]) - 1) < 1e-6
 
 
+def test_many_drivers_are_not_broadcast(spark, monkeypatch, capsys):
+    results = spark.createDataFrame([(0, 1, 1, 1), (1, 1, 2, 2), (2, 2, 2, 1), (3, 2, 3, 2), (4, 3, 3, 1)], RESULTS)
+    expected = {r.driver_id: r.strength for r in driver_strength(results).collect()}
+    plans, measured = [], strength._with_slopes
+
+    def noted(*args):
+        found = measured(*args)
+        found.explain()
+        plans.append(capsys.readouterr().out)
+        return found
+
+    monkeypatch.setattr(strength, "_with_slopes", noted)
+    monkeypatch.setattr(strength, "MAX_BROADCAST_DRIVERS", 2)
+    got = {r.driver_id: r.strength for r in driver_strength(results).collect()}
+    assert plans and not any("Broadcast" in plan for plan in plans)
+    assert got.keys() == expected.keys() and all(abs(got[d] - s) < 1e-6 for d, s in expected.items())
+
+
 def test_no_results(spark):
     assert driver_strength(spark.createDataFrame([(1, 1, 1, None)], RESULTS)).count() == 0
