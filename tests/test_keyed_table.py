@@ -212,3 +212,12 @@ def test_missing_laps_are_added_once_and_replaced_by_later_records(spark, workdi
     table.write_batch(rows(("1", "7", "2", None, None, "95", 0)), "stream", 1)
     assert {(*r[:6], r.seq) for r in table.read().collect()} == expected - {("1", "7", "2", "\\N", None, "92", None)} | {
         ("1", "7", "2", None, None, "95", 0)}
+
+
+def test_reading_batches_sorts_their_rows_once(spark, workdir, capsys):
+    table = KeyedTable(spark, workdir)
+    table.write_batch(_rows(_frame(spark, RECORDS[:6])), "w", 0)
+    table.write_batch(_rows(_frame(spark, RECORDS[6:])), "w", 1)
+    table.read().explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    assert _norm(table.read().collect()) == expected_table()
