@@ -90,3 +90,10 @@ def test_base64_with_a_trailing_line_break_is_rejected(spark):
     df = spark.createDataFrame([_rec(1, b64('{"race_id": "1"}') + "\n")],
                                "seq long, partitionKey string, data string, arrivedAt timestamp")
     assert decode_records(df).first().reason == "not_base64"
+
+
+def test_white_space_in_base64_is_rejected(spark):
+    # Made-up records whose lengths are multiples of four.
+    texts = ["e30=", "e3 0=   ", "e30=\r\n  ", " e30=   ", "e30 e30 ", ""]
+    rows = decode_records(spark.createDataFrame([_rec(i, t) for i, t in enumerate(texts)], _records(spark).schema)).collect()
+    assert {r.seq: r.reason for r in rows} == {0: None, **dict.fromkeys(range(1, 5), "not_base64"), 5: "not_json_object"}
