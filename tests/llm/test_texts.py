@@ -215,3 +215,17 @@ def test_words_that_share_half_their_hash_are_different(spark):
     rows = [(i, " ".join([*around[:30], word, *around[30:]])) for i, word in enumerate(["id45158", "id75823"])]
     got = by_id(passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
     assert (got[1].n_removed, got[1].kept_text) == (60, "id75823")
+
+
+def test_passage_removal_shuffles_the_texts_once(spark):
+    """Two joins need the texts; the second reads what the first has dealt."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = " ".join(f"w{i}" for i in range(30))
+        got = passages.remove_repeated_passages(spark.createDataFrame([(1, text), (2, text), (None, text)], "doc_id long, text string"))
+        assert sorted((r.n_removed for r in got.collect())) == [0, 0, 30]
+        plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert re.search(r"ReusedExchange \[[^]]*text", plan)
