@@ -101,3 +101,15 @@ def test_streaming_publisher_numbers_records_in_publish_order(spark, workdir):
     assert json.loads(recs[0].payload)["milliseconds"] == ""
     first = json.loads(recs[0].payload)
     assert recs[0].partition_key == f"{first['race_id']}-{first['driver_id']}"
+
+
+def test_records_are_sorted_before_they_are_encoded(spark, workdir):
+    from pitwall.streaming.records import lap_records, publish
+
+    rows = spark.createDataFrame([("1", "2", str(i), "1", "t", "9", i) for i in (3, 1, 2)],
+                                 [*(f.source for f in LAP_TIMES.fields), "place"]).coalesce(1)
+    records = lap_records(rows, "place")
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("base64") < plan.index("Sort")  # the plan lists the last step first
+    publish(records, os.path.join(workdir, "stream"), in_order=True)
+    assert [r.seq for r in spark.read.parquet(os.path.join(workdir, "stream")).collect()] == [1, 2, 3]
