@@ -110,6 +110,6 @@ def test_records_are_sorted_before_they_are_encoded(spark, workdir):
                                  [*(f.source for f in LAP_TIMES.fields), "place"]).coalesce(1)
     records = lap_records(rows, "place")
     plan = records._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.index("base64") < plan.index("Sort")  # the plan lists the last step first
+    assert plan.index(" AS data#") < plan.index("Sort ")  # the plan lists the last step first
     publish(records, os.path.join(workdir, "stream"), in_order=True)
     assert [r.seq for r in spark.read.parquet(os.path.join(workdir, "stream")).collect()] == [1, 2, 3]
